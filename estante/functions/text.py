@@ -114,7 +114,7 @@ def fold(col: Column | str) -> Column:
     expanded = F.when(
         c.rlike(expansion_class),
         F.array_join(
-            F.transform(F.split(c, ""), lambda ch: F.coalesce(F.element_at(expansions, ch), ch)), ""
+            F.transform(F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(expansions, ch), ch)), ""
         ),
     ).otherwise(c)
     return F.translate(expanded, src + gone, dst)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 _WS = r"\p{IsWhite_Space}"
 # host:port, with an IPv6 host in brackets; neither part may hold brackets,
 # and only the bracketed form allows colons inside the host.
-_BRACKETED = r"^\[([^\[\]]*)\]:[^:\[\]]*$"
-_PLAIN = r"^([^:\[\]]*):[^:\[\]]*$"
+_BRACKETED = r"^\[([^\[\]]*)\]:[^:\[\]]*\z"
+_PLAIN = r"^([^:\[\]]*):[^:\[\]]*\z"
 
 
 def _c(col) -> Column:
@@ -77,7 +77,7 @@ def query_pairs(query: Column) -> Column:
 
 def query_arg(pairs: Column, key: str) -> Column:
     """First value of ``key``; an empty value counts as absent (null)."""
-    v = F.element_at(F.filter(pairs, lambda kv: kv["key"] == key), 1)["value"]
+    v = F.try_element_at(F.filter(pairs, lambda kv: kv["key"] == key), F.lit(1))["value"]
     return F.when(v != "", v)
 
 
@@ -99,7 +99,7 @@ def _pattern_regex(pattern: str) -> str:
     parts = []
     for seg in pattern.strip("/").split("/"):
         parts.append("[^/]+" if seg.startswith(":") else seg.replace(".", r"\."))
-    return "^/" + "/".join(parts) + "$"
+    return "^/" + "/".join(parts) + r"\z"
 
 
 def route(method="method", path="path") -> Column:

@@ -310,3 +310,127 @@ def list_publishers(cat, name: str = "", sort: str = "name", page: int = 1,
 
 def list_publishers_query(spark: SparkSession, root: str) -> DataFrame:
     return list_publishers(read_catalog(spark, root))
+
+
+# Reference SQL (DuckDB) stating what the queries above return, written in the
+# naive form: OR joins, membership joins and window totals.
+
+AUTHOR_BOOK_COUNTS_SQL = """
+SELECT a.id AS author_id,
+       CAST(count(DISTINCT b.id) AS BIGINT) AS book_count,
+       CAST(count(DISTINCT CASE WHEN b.auth_id = a.id THEN b.id END) AS BIGINT) AS first_count
+FROM authors a LEFT JOIN books b ON b.auth_id = a.id OR b.auth2_id = a.id
+GROUP BY a.id
+"""
+
+PUBLISHER_BOOK_COUNTS_SQL = """
+SELECT p.id AS publisher_id, CAST(count(b.id) AS BIGINT) AS book_count
+FROM publishers p LEFT JOIN books b ON b.pub_id = p.id
+GROUP BY p.id
+"""
+
+AUTHOR_BOOK_PAIRS_SQL = """
+SELECT a.id AS author_id, b.id AS book_id,
+       CASE WHEN b.id IS NULL THEN NULL
+            WHEN b.auth_id = a.id AND b.auth2_id = a.id THEN 'both'
+            WHEN b.auth_id = a.id THEN 'first' ELSE 'second' END AS role
+FROM authors a LEFT JOIN books b ON b.auth_id = a.id OR b.auth2_id = a.id
+"""
+
+UNREFERENCED_PARENTS_SQL = """
+SELECT 'author' AS entity, a.id AS id, CAST(count(DISTINCT b.id) AS BIGINT) AS referencing_books,
+       count(DISTINCT b.id) = 0 AS deletable
+FROM authors a LEFT JOIN books b ON b.auth_id = a.id OR b.auth2_id = a.id GROUP BY a.id
+UNION ALL
+SELECT 'publisher', p.id, CAST(count(b.id) AS BIGINT), count(b.id) = 0
+FROM publishers p LEFT JOIN books b ON b.pub_id = p.id GROUP BY p.id
+"""
+
+DISTINCT_TAGS_SQL = """
+SELECT DISTINCT unnest(tags) AS tag FROM books
+"""
+
+LIST_TAGS_SQL = """
+WITH vocabulary AS (SELECT DISTINCT unnest(tags) AS name FROM books)
+SELECT CAST(row_number() OVER (ORDER BY name ASC NULLS LAST) AS BIGINT) AS position, name,
+       CAST((SELECT count(*) FROM books b WHERE list_contains(b.tags, v.name)) AS BIGINT) AS book_count
+FROM vocabulary v
+"""
+
+BOOK_SUMMARIES_SQL = """
+SELECT b.id, b.created_at, b.title, b.short_title, b.year, b.tags, b.version, b.slug, b.filename,
+       a.id AS author_id, a.name AS author_name, a.last_name AS author_last_name,
+       p.id AS publisher_id, p.name AS publisher_name
+FROM books b JOIN authors a ON a.id = b.auth_id JOIN publishers p ON p.id = b.pub_id
+"""
+
+DENORMALIZE_BOOKS_SQL = """
+SELECT b.id, b.created_at, b.title, b.short_title, b.year, b.tags, b.version, b.slug, b.filename, b.isbn,
+       b.description, b.pages, b.external_link, b.dir_dwl,
+       a.id AS author_id, a.name AS author_name, a.last_name AS author_last_name, a.slug AS author_slug,
+       a2.id AS author2_id, a2.name AS author2_name, a2.last_name AS author2_last_name, a2.slug AS author2_slug,
+       p.id AS publisher_id, p.name AS publisher_name, p.slug AS publisher_slug
+FROM books b JOIN authors a ON a.id = b.auth_id JOIN publishers p ON p.id = b.pub_id
+LEFT JOIN authors a2 ON a2.id = b.auth2_id
+"""
+
+LIST_BOOKS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY b.created_at DESC NULLS FIRST, b.title, b.id) AS BIGINT) AS position,
+         b.id, b.title, b.short_title, b.year, b.tags, b.created_at, b.slug, b.filename, b.version, b.dir_dwl,
+         a.id AS author_id, a.name AS author_name, a.last_name AS author_last_name, a.slug AS author_slug,
+         a2.id AS author2_id, a2.name AS author2_name, a2.last_name AS author2_last_name,
+         a2.slug AS author2_slug, p.id AS publisher_id, p.name AS publisher_name, p.slug AS publisher_slug,
+         CAST(count(*) OVER () AS BIGINT) AS total_records
+  FROM books b JOIN authors a ON a.id = b.auth_id JOIN publishers p ON p.id = b.pub_id
+  LEFT JOIN authors a2 ON a2.id = b.auth2_id
+) WHERE position BETWEEN 1 AND 20
+"""
+
+PAGINATE_ALL_SQL = """
+SELECT id, position, CAST(ceil(position / 20.0) AS BIGINT) AS page,
+       CAST(ceil(count(*) OVER () / 20.0) AS BIGINT) AS last_page
+FROM (SELECT b.id, row_number() OVER (ORDER BY b.created_at DESC NULLS FIRST, b.title, b.id) AS position
+      FROM books b JOIN authors a ON a.id = b.auth_id JOIN publishers p ON p.id = b.pub_id)
+"""
+
+AUTHOR_BOOKS_SQL = """
+SELECT a.id AS author_id, a.name AS author_name, a.last_name AS author_last_name, x.position, x.id, x.title,
+       x.short_title, x.year, x.tags, x.version, x.total_records
+FROM authors a JOIN (
+  SELECT b.auth_id, CAST(row_number() OVER (ORDER BY b.id, b.title, b.id) AS BIGINT) AS position, b.id, b.title,
+         b.short_title, b.year, b.tags, b.version, CAST(count(*) OVER () AS BIGINT) AS total_records
+  FROM books b WHERE b.auth_id = 1) x ON x.auth_id = a.id
+WHERE a.id = 1 AND x.position <= 20
+"""
+
+PUBLISHER_BOOKS_SQL = """
+SELECT p.id AS publisher_id, p.name AS publisher_name, x.position, x.id, x.title, x.short_title, x.year, x.tags,
+       x.version, x.total_records
+FROM publishers p JOIN (
+  SELECT b.pub_id, CAST(row_number() OVER (ORDER BY b.id, b.title, b.id) AS BIGINT) AS position, b.id, b.title,
+         b.short_title, b.year, b.tags, b.version, CAST(count(*) OVER () AS BIGINT) AS total_records
+  FROM books b WHERE b.pub_id = 1) x ON x.pub_id = p.id
+WHERE p.id = 1 AND x.position <= 20
+"""
+
+LIST_PUBLISHERS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY p.name ASC NULLS LAST, p.name, p.id) AS BIGINT) AS position,
+         p.id, p.name, p.slug, CAST(count(b.id) AS BIGINT) AS book_count,
+         CAST(count(*) OVER () AS BIGINT) AS total_records
+  FROM publishers p LEFT JOIN books b ON b.pub_id = p.id
+  GROUP BY p.id, p.name, p.slug
+) WHERE position <= 20
+"""
+
+LIST_AUTHORS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(DISTINCT b.id) DESC NULLS FIRST, a.last_name, a.id) AS BIGINT)
+           AS position,
+         a.id, a.name, a.last_name, a.slug, CAST(count(DISTINCT b.id) AS BIGINT) AS book_count,
+         CAST(count(*) OVER () AS BIGINT) AS total_records
+  FROM authors a LEFT JOIN books b ON b.auth_id = a.id OR b.auth2_id = a.id
+  GROUP BY a.id, a.name, a.last_name, a.slug
+) WHERE position <= 20
+"""

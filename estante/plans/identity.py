@@ -195,3 +195,16 @@ def reconcile_assets_query(spark: SparkSession, root: str) -> DataFrame:
 
     cat = read_catalog(spark, root)
     return reconcile_assets(asset_manifest(cat.books), scan_assets(cat.asset_files))
+
+
+# Reference SQL (DuckDB) for the expected upload files.
+
+ASSET_MANIFEST_SQL = """
+SELECT id AS book_id, kind, path, required FROM (
+  SELECT id, 'pdfs' AS kind, 'pdfs/' || filename || '.pdf' AS path, true AS required FROM books
+  UNION ALL SELECT id, 'covers', 'covers/' || filename || '.jpg', true FROM books
+  UNION ALL SELECT id, 'torrents', 'torrents/' || filename || '.pdf.torrent', true FROM books
+  UNION ALL SELECT id, 'torrentadded', 'torrentadded/' || filename || '.pdf.torrent', false FROM books
+  UNION ALL SELECT id, 'epubs', 'epubs/' || filename || '.epub', false FROM books
+) WHERE path IS NOT NULL
+"""

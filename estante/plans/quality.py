@@ -106,3 +106,67 @@ def load_catalog(spark: SparkSession, root: str, out: str | None = None) -> Data
         written = spark.read.schema(schemas.TABLES[t]).parquet(f"{out}/{t}")
         counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows"))
     return reduce(DataFrame.unionByName, counts)
+
+
+# Reference SQL (DuckDB) for the constraint checks.
+
+CHECK_TAG_COUNTS_SQL = """
+SELECT id, CAST(len(tags) AS INTEGER) AS tag_count FROM books
+WHERE tags IS NULL OR len(tags) < 1 OR len(tags) > 5
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'books.auth_id' AS reference, CAST(b.id AS VARCHAR) AS child, b.auth_id AS missing_id FROM books b
+  WHERE b.auth_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM authors a WHERE a.id = b.auth_id)
+  UNION ALL
+  SELECT 'books.auth2_id', CAST(b.id AS VARCHAR), b.auth2_id FROM books b
+  WHERE b.auth2_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM authors a WHERE a.id = b.auth2_id)
+  UNION ALL
+  SELECT 'books.pub_id', CAST(b.id AS VARCHAR), b.pub_id FROM books b
+  WHERE b.pub_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM publishers p WHERE p.id = b.pub_id)
+  UNION ALL
+  SELECT 'tokens.user_id', lower(hex(t.hash)), t.user_id FROM tokens t
+  WHERE t.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = t.user_id)
+  UNION ALL
+  SELECT 'users_permissions.user_id', CAST(g.user_id AS VARCHAR) || chr(31) || CAST(g.permission_id AS VARCHAR),
+         g.user_id FROM users_permissions g
+  WHERE g.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = g.user_id)
+  UNION ALL
+  SELECT 'users_permissions.permission_id',
+         CAST(g.user_id AS VARCHAR) || chr(31) || CAST(g.permission_id AS VARCHAR), g.permission_id
+  FROM users_permissions g
+  WHERE g.permission_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM permissions p WHERE p.id = g.permission_id)
+)
+"""
+
+CHECK_UNIQUE_KEYS_SQL = """
+WITH v AS (
+  SELECT 'books.id' AS key_name, CAST(id AS VARCHAR) AS value FROM books
+  UNION ALL SELECT 'books.slug', slug FROM books
+  UNION ALL SELECT 'books.filename', filename FROM books
+  UNION ALL SELECT 'authors.id', CAST(id AS VARCHAR) FROM authors
+  UNION ALL SELECT 'authors.slug', slug FROM authors
+  UNION ALL SELECT 'authors.name_last_name', name || chr(31) || last_name FROM authors
+  UNION ALL SELECT 'publishers.id', CAST(id AS VARCHAR) FROM publishers
+  UNION ALL SELECT 'publishers.slug', slug FROM publishers
+  UNION ALL SELECT 'publishers.name', name FROM publishers
+  UNION ALL SELECT 'users.id', CAST(id AS VARCHAR) FROM users
+  UNION ALL SELECT 'users.email', lower(email) FROM users
+  UNION ALL SELECT 'tokens.hash', lower(hex(hash)) FROM tokens
+  UNION ALL SELECT 'permissions.id', CAST(id AS VARCHAR) FROM permissions
+  UNION ALL SELECT 'users_permissions.pair', CAST(user_id AS VARCHAR) || chr(31) || CAST(permission_id AS VARCHAR)
+            FROM users_permissions
+)
+SELECT key_name, value, CAST(count(*) AS BIGINT) AS rows FROM v WHERE value IS NOT NULL
+GROUP BY key_name, value HAVING count(*) > 1
+"""
+
+VALIDATE_AUTHORS_PUBLISHERS_SQL = """
+SELECT 'author' AS entity, id, 'last_name' AS field,
+       CASE WHEN coalesce(last_name, '') = '' THEN 'required' ELSE 'too_long' END AS rule
+FROM authors WHERE coalesce(last_name, '') = '' OR strlen(last_name) > 200
+UNION ALL
+SELECT 'publisher', id, 'name', CASE WHEN coalesce(name, '') = '' THEN 'required' ELSE 'too_long' END
+FROM publishers WHERE coalesce(name, '') = '' OR strlen(name) > 200
+"""

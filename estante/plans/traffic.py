@@ -112,3 +112,62 @@ def admission_decisions_query(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("allowed"), F.col("decision")).otherwise(F.lit("rate_limited")).alias("outcome"),
         F.when(F.col("allowed"), F.col("http_status")).otherwise(F.lit(429)).cast("int").alias("http_status"),
     )
+
+
+LIST_SORTS = ("id", "title", "year", "tags", "created_at")
+MAX_PAGE = 10_000_000
+MAX_PAGE_SIZE = 100
+
+
+def _int_arg(raw: F.Column, default: int) -> tuple[F.Column, F.Column]:
+    """(value, not_integer flag): an optional sign and decimal digits fitting 64 bits, else the default."""
+    ok = raw.rlike(r"^[+-]?[0-9]+\z") & raw.try_cast("bigint").isNotNull()
+    value = F.when(raw.isNull(), F.lit(default).cast("long")).when(ok, raw.try_cast("bigint")).otherwise(
+        F.lit(default).cast("long"))
+    return value, raw.isNotNull() & ~ok
+
+
+def parse_list_requests(cat) -> DataFrame:
+    """Typed search arguments of every logged book listing, with the service's argument errors."""
+    reqs = clean_requests(cat).where((F.col("method") == "GET") & (web.path_only("path") == "/v1/books"))
+    pairs = web.query_pairs(web.query_string("path"))
+    r = reqs.select("request_id", pairs.alias("_q"))
+    def arg(key: str) -> F.Column:
+        return web.query_arg(F.col("_q"), key)
+
+    page, page_bad = _int_arg(arg("page"), 1)
+    size, size_bad = _int_arg(arg("page_size"), 20)
+    sort = F.coalesce(arg("sort"), F.lit("-created_at"))
+    allowed_sorts = list(LIST_SORTS) + [f"-{s}" for s in LIST_SORTS] + ["random"]
+    errors = F.map_filter(F.create_map(
+        F.lit("page"), F.when(page_bad, "not_integer").when((page < 1) | (page > MAX_PAGE), "out_of_range"),
+        F.lit("page_size"), F.when(size_bad, "not_integer").when((size < 1) | (size > MAX_PAGE_SIZE), "out_of_range"),
+        F.lit("sort"), F.when(~sort.isin(*allowed_sorts), "not_allowed"),
+    ), lambda k, v: v.isNotNull())
+    tags = arg("tags")
+    out = r.select(
+        "request_id",
+        F.coalesce(arg("title"), F.lit("")).alias("title"),
+        F.coalesce(arg("authslug"), F.lit("")).alias("authslug"),
+        F.coalesce(arg("pubslug"), F.lit("")).alias("pubslug"),
+        F.when(tags.isNull(), F.array().cast("array<string>")).otherwise(F.split(tags, ",", -1)).alias("tags"),
+        sort.alias("sort"), page.alias("page"), size.alias("page_size"), errors.alias("errors"),
+    )
+    return out.withColumn("valid", F.size("errors") == 0)
+
+
+def parse_list_requests_query(spark: SparkSession, root: str) -> DataFrame:
+    return parse_list_requests(read_catalog(spark, root))
+
+
+# Reference SQL (DuckDB) for the request counters.
+
+REQUEST_METRICS_SQL = """
+WITH r AS (SELECT request_id, any_value(status) AS status, any_value(duration_us) AS duration_us
+           FROM requests GROUP BY request_id)
+SELECT 'requests_received' AS metric, CAST(NULL AS INTEGER) AS status, CAST(count(*) AS BIGINT) AS value FROM r
+UNION ALL SELECT 'responses_sent', NULL, CAST(count(status) AS BIGINT) FROM r
+UNION ALL SELECT 'processing_time_us', NULL, CAST(coalesce(sum(duration_us), 0) AS BIGINT) FROM r
+UNION ALL SELECT 'responses_by_status', status, CAST(count(*) AS BIGINT) FROM r WHERE status IS NOT NULL
+          GROUP BY status
+"""
