@@ -72,33 +72,38 @@ def _ascii_clean_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-def _char_class(chars) -> str:
-    """A compact Java regex character class for a set of characters."""
-    cps = sorted(ord(c) for c in chars)
-    parts, start, prev = [], None, None
-    for cp in cps:
-        if start is None:
-            start = prev = cp
-        elif cp == prev + 1:
-            prev = cp
-        else:
-            parts.append((start, prev))
-            start = prev = cp
-    if start is not None:
-        parts.append((start, prev))
-    body = "".join(
-        f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in parts
-    )
-    return f"[{body}]"
-
-
 @functools.cache
 def _expansion_map_and_class():
     _, _, _, multi = _fold_tables()
-    keys = sorted(multi)
+    # Precomposed Hangul syllables (U+AC00-U+D7A3) are left composed: their
+    # 11,172 algorithmic decompositions would triple the table that every
+    # folding query plans with, for a script the catalogue does not hold.
+    keys = sorted(k for k in multi if not 0xAC00 <= ord(k) <= 0xD7A3)
     # One string literal, split into a map once by constant folding.
     text = "\x01".join(f"{k}\x02{multi[k]}" for k in keys)
-    return text, _char_class(keys)
+    return text, "".join(keys)
+
+
+_LITERALS: dict = {}
+
+
+def _fold_literals() -> tuple[Column, Column, Column, Column]:
+    """The fold tables as literal Columns, built once per Spark context.
+
+    The tables are large; sending them to the JVM for every use would dominate
+    the cost of planning a query that folds several columns.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = id(sc)
+    if key not in _LITERALS:
+        src, dst, gone, _ = _fold_tables()
+        expansion_text, expansion_keys = _expansion_map_and_class()
+        expansions = F.str_to_map(F.lit(expansion_text), F.lit("\x01"), F.lit("\x02"))
+        _LITERALS.clear()
+        _LITERALS[key] = (F.lit(src + gone), F.lit(dst), expansions, F.lit(expansion_keys))
+    return _LITERALS[key]
 
 
 def fold(col: Column | str) -> Column:
@@ -108,16 +113,17 @@ def fold(col: Column | str) -> Column:
     composed and decomposed spellings fold alike.
     """
     c = F.col(col) if isinstance(col, str) else col
-    src, dst, gone, _ = _fold_tables()
-    expansion_text, expansion_class = _expansion_map_and_class()
-    expansions = F.str_to_map(F.lit(expansion_text), F.lit("\x01"), F.lit("\x02"))
+    matching, replacing, expansions, expansion_keys = _fold_literals()
+    # Deleting the expanding characters is a table lookup per character, much
+    # cheaper than a regular expression over thousands of ranges.
+    has_expansion = F.length(F.call_function("translate", c, expansion_keys, F.lit(""))) < F.length(c)
     expanded = F.when(
-        c.rlike(expansion_class),
+        has_expansion,
         F.array_join(
             F.transform(F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(expansions, ch), ch)), ""
         ),
     ).otherwise(c)
-    return F.translate(expanded, src + gone, dst)
+    return F.call_function("translate", expanded, matching, replacing)
 
 
 def slugify(col: Column | str) -> Column:
@@ -181,7 +187,13 @@ def utf8_len(col: Column | str) -> Column:
 
 def python_fold(s: str) -> str:
     """The same fold in plain Python, for query arguments handled on the client."""
-    return _strip_marks(unicodedata.normalize("NFKD", "".join(PRE_FOLD.get(ch, ch) for ch in s)))
+    out = []
+    for ch in s:
+        if 0xAC00 <= ord(ch) <= 0xD7A3:
+            out.append(ch)
+        else:
+            out.append(_strip_marks(unicodedata.normalize("NFKD", PRE_FOLD.get(ch, ch))))
+    return "".join(out)
 
 
 def python_words(s: str) -> list[str]:

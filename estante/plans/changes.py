@@ -22,11 +22,18 @@ from estante.operators.slugs import assign_unique_slugs
 from estante.plans.identity import asset_paths
 from estante.sources.catalog import read_catalog
 from estante.sources.change_feed import ingest, typed_changes
-from estante.sources.storage import materialize, new_output_dir, ship_package, write_table
+from estante.sources.storage import checkpointed, materialize, new_output_dir, ship_package, write_table
+
+
+def judged_feed(cat) -> DataFrame:
+    """The distinct, judged change feed of a catalogue, computed once per job and checkpointed."""
+    if "_judged" not in cat.__dict__:
+        cat.__dict__["_judged"] = checkpointed(ingest(cat.change_feed))
+    return cat.__dict__["_judged"]
 
 
 def changes_of(cat, entity: str, action: str) -> DataFrame:
-    return typed_changes(ingest(cat.change_feed), entity, action)
+    return typed_changes(judged_feed(cat), entity, action)
 
 
 def _finish(spark: SparkSession, out: str, outcomes: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -51,6 +58,7 @@ def delete_books(cat) -> tuple[DataFrame, dict]:
         "seq", "id", F.when(applied, "applied").otherwise("not_found").alias("outcome"),
         F.when(applied & F.col("filename").isNotNull(), asset_paths(F.col("filename")))
         .otherwise(F.array().cast("array<string>")).alias("purge_paths"))
+    outcomes = checkpointed(outcomes)
     removed = outcomes.where(F.col("outcome") == "applied").select("id")
     return outcomes, {"books": cat.books.join(removed, "id", "left_anti")}
 
@@ -79,7 +87,7 @@ def delete_authors(cat) -> tuple[DataFrame, dict]:
     ch = changes_of(cat, "author", "delete").select("seq", F.col("target_id").alias("id"))
     blocking = relations.author_roles(cat.books).groupBy(F.col("author_id").alias("id")).agg(
         F.count(F.lit(1)).alias("_blocking"))
-    outcomes = _guarded_delete(ch, cat.authors, blocking)
+    outcomes = checkpointed(_guarded_delete(ch, cat.authors, blocking))
     removed = outcomes.where(F.col("outcome") == "applied").select("id")
     return outcomes, {"authors": cat.authors.join(removed, "id", "left_anti")}
 
@@ -93,7 +101,7 @@ def delete_authors_job(spark: SparkSession, root: str, out: str | None = None) -
 def delete_publishers(cat) -> tuple[DataFrame, dict]:
     ch = changes_of(cat, "publisher", "delete").select("seq", F.col("target_id").alias("id"))
     blocking = cat.books.groupBy(F.col("pub_id").alias("id")).agg(F.count(F.lit(1)).alias("_blocking"))
-    outcomes = _guarded_delete(ch, cat.publishers, blocking)
+    outcomes = checkpointed(_guarded_delete(ch, cat.publishers, blocking))
     removed = outcomes.where(F.col("outcome") == "applied").select("id")
     return outcomes, {"publishers": cat.publishers.join(removed, "id", "left_anti")}
 
@@ -131,7 +139,8 @@ def insert_authors(cat) -> tuple[DataFrame, dict]:
     ch = cands.unionByName(rest, allowMissingColumns=True)
     outcome = F.when(F.col("_invalid"), "invalid").when(F.col("_first"), "applied").otherwise("duplicate")
     ch = ch.withColumn("outcome", outcome)
-    applied = assign_ids(ch.where(F.col("outcome") == "applied"), max_id(cat.authors))
+    ch = checkpointed(ch)
+    applied = checkpointed(assign_ids(ch.where(F.col("outcome") == "applied"), max_id(cat.authors)))
     outcomes = (ch.where(F.col("outcome") != "applied").withColumn("id", F.lit(None).cast("long"))
                 .withColumn("slug", F.lit(None).cast("string"))
                 .unionByName(applied, allowMissingColumns=True)
@@ -179,6 +188,7 @@ def rename_authors(cat) -> tuple[DataFrame, dict]:
     ch = ch.join(stored, ch["id"] == stored["_aid"], "left").withColumn(
         "slug", F.coalesce(F.last(F.when(F.col("_state") == "applied", F.col("new_slug")), ignorenulls=True).over(w),
                            F.col("_stored_slug")))
+    ch = checkpointed(ch)
     outcomes = ch.select("seq", "id", F.col("_state").alias("outcome"),
                          F.when(F.col("_exists"), F.col("slug")).alias("slug"))
     last = (ch.where(F.col("_state") == "applied").groupBy("id")
@@ -211,7 +221,7 @@ def insert_publishers(cat) -> tuple[DataFrame, dict]:
                        .otherwise("duplicate"))
     applied = ch.where(F.col("outcome") == "applied").withColumn("base", X.slugify("name"))
     applied = assign_unique_slugs(applied, "base", "seq", taken=cat.publishers.select("slug"))
-    applied = assign_ids(applied, max_id(cat.publishers))
+    applied = checkpointed(assign_ids(applied, max_id(cat.publishers)))
     outcomes = (ch.where(F.col("outcome") != "applied")
                 .select("seq", "outcome", F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("slug"))
                 .unionByName(applied.select("seq", "outcome", "id", "slug")))
@@ -256,6 +266,7 @@ def rename_publishers(cat) -> tuple[DataFrame, dict]:
     ch = ch.join(slugged.select("seq", F.col("slug").alias("_new_slug")), "seq", "left")
     w = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ch = ch.withColumn("slug", F.coalesce(F.last("_new_slug", ignorenulls=True).over(w), F.col("_stored_slug")))
+    ch = checkpointed(ch)
     outcomes = ch.select("seq", "id", F.col("_state").alias("outcome"), F.when(F.col("_exists"), F.col("slug")).alias("slug"))
     last = ch.where(F.col("_state") == "applied").groupBy("id").agg(
         F.max_by(F.struct("name", "slug"), "seq").alias("_new"))
@@ -310,7 +321,7 @@ def insert_books(cat) -> tuple[DataFrame, dict]:
     applied = ch.where(F.col("outcome") == "applied").withColumn(
         "base", X.book_base_slug(F.col("_a_last"), F.col("_a_name"), F.col("short_title")))
     applied = assign_unique_slugs(applied, "base", "seq", taken=cat.books.select("slug"))
-    applied = assign_ids(applied, max_id(cat.books))
+    applied = checkpointed(assign_ids(applied, max_id(cat.books)))
     outcomes = (ch.where(F.col("outcome") != "applied")
                 .select("seq", "outcome", F.lit(None).cast("long").alias("id"),
                         F.lit(None).cast("string").alias("slug"), F.lit(None).cast("string").alias("filename"))
@@ -389,7 +400,7 @@ def _replay_patches(batches):
                     outcome = "applied"
                     merged["version"] = int(state["version"]) + 1
                     state = merged
-            known = outcome != "not_found"
+            known = outcome != "not_found" and not pd.isna(state["version"])
             out["seq"].append(row.seq)
             out["id"].append(row.id)
             out["outcome"].append(outcome)
@@ -429,7 +440,8 @@ def patch_books(cat) -> tuple[DataFrame, dict]:
         T.StructField("st_before", T.StringType()), T.StructField("auth_after", T.LongType()),
         T.StructField("st_after", T.StringType()),
     ])
-    replayed = rows.repartition("id").sortWithinPartitions("id", "seq").mapInPandas(_replay_patches, schema)
+    replayed = checkpointed(
+        rows.repartition("id").sortWithinPartitions("id", "seq").mapInPandas(_replay_patches, schema))
     a_before = _author_parts(cat.authors, "_ab")
     a_after = _author_parts(cat.authors, "_aa")
     r = (replayed.join(a_before, replayed["auth_before"] == a_before["_ab_id"], "left")
@@ -444,8 +456,8 @@ def patch_books(cat) -> tuple[DataFrame, dict]:
     r = r.join(slugged.select("seq", F.col("slug").alias("_new_slug")), "seq", "left")
     w = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     r = r.withColumn("slug", F.coalesce(F.last("_new_slug", ignorenulls=True).over(w), F.col("_stored_slug")))
-    outcomes = r.select("seq", "id", "outcome", "version",
-                        F.when(F.col("outcome") != "not_found", F.col("slug")).alias("slug"))
+    outcomes = checkpointed(r.select("seq", "id", "outcome", "version",
+                                     F.when(F.col("outcome") != "not_found", F.col("slug")).alias("slug")))
     applied_rows = rows.join(outcomes.where(F.col("outcome") == "applied").select(
         "seq", F.col("slug").alias("_slug"), F.col("version").alias("_version")), "seq")
     return outcomes, {"books": _merge_patches(books, applied_rows)}
