@@ -506,3 +506,64 @@ def ingest_change_feed_job(spark: SparkSession, root: str, out: str | None = Non
         typed = typed_changes(judged, entity, action).where("accepted").drop("accepted", "reason")
         write_table(typed, f"{out}/accepted/{entity}_{action}")
     return judged.select("seq", "entity", "action", "accepted", "reason")
+
+
+# ---------------------------------------------------------------- whole feed
+
+class TableSet:
+    """Tables by name, as the change jobs read them (``cat.books`` and so on)."""
+
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
+        self.spark = spark
+        self.__dict__.update(tables)
+
+
+def feed_stages():
+    """The change jobs in the order the whole feed is applied: parents before children,
+    inserts before the changes that refer to them, deletes after every update."""
+    from estante.plans import accounts
+
+    return [
+        ("author", "insert", insert_authors), ("author", "rename", rename_authors),
+        ("publisher", "insert", insert_publishers), ("publisher", "rename", rename_publishers),
+        ("book", "insert", insert_books), ("book", "patch", patch_books), ("book", "delete", delete_books),
+        ("author", "delete", delete_authors), ("publisher", "delete", delete_publishers),
+        ("user", "register", accounts.register_users), ("token", "issue", accounts.record_tokens),
+        ("user", "activate", accounts.activate_users), ("token", "revoke", accounts.revoke_tokens),
+        ("permission", "grant", accounts.grant_permissions), ("user", "delete", accounts.cascade_delete_users),
+    ]
+
+
+def apply_change_feed_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply every change of the feed, stage by stage, each stage reading the tables the
+    previous one wrote. Returns (seq, entity, action, outcome) for every change and
+    writes a manifest naming the folder of each final table."""
+    from estante.sources import schemas
+
+    out = out or new_output_dir(spark, "apply_change_feed")
+    cat = read_catalog(spark, root)
+    names = ("books", "authors", "publishers", "users", "tokens", "permissions", "users_permissions")
+    tables = {n: getattr(cat, n) for n in names}
+    tables["change_feed"] = cat.change_feed
+    judged = judged_feed(cat)
+    locations = {n: f"{root}/{n}.parquet" for n in names}
+    outcomes = []
+    for i, (entity, action, job) in enumerate(feed_stages()):
+        current = TableSet(spark, tables)
+        current.__dict__["_judged"] = judged
+        result, new_tables = job(current)
+        outcome = F.col("outcome") if "outcome" in result.columns else F.lit("applied")
+        written = materialize(result.select("seq", F.lit(entity).alias("entity"), F.lit(action).alias("action"),
+                                            outcome.alias("outcome")), f"{out}/outcomes/{entity}_{action}")
+        outcomes.append(written)
+        for name, df in new_tables.items():
+            path = f"{out}/stage{i:02d}_{entity}_{action}/{name}"
+            write_table(df.select(*schemas.TABLES[name].fieldNames()), path)
+            tables[name] = spark.read.schema(schemas.TABLES[name]).parquet(path)
+            locations[name] = path
+    spark.createDataFrame(sorted(locations.items()), "table_name string, path string").write.parquet(
+        f"{out}/manifest")
+    result = outcomes[0]
+    for o in outcomes[1:]:
+        result = result.unionByName(o)
+    return result
