@@ -434,3 +434,56 @@ SELECT * FROM (
   GROUP BY a.id, a.name, a.last_name, a.slug
 ) WHERE position <= 20
 """
+
+
+def requested_slugs(requests: DataFrame) -> DataFrame:
+    """(slug, requests): distinct well-formed book slugs asked for by GET /v1/books/<slug>."""
+    from estante.functions import web
+    from estante.operators.traffic import dedupe
+
+    seg = F.regexp_extract(web.path_only("path"), r"^/v1/books/([^/]+)\z", 1)
+    asked = (dedupe(requests).where((F.col("method") == "GET") & (seg != ""))
+             .select("request_id", F.try_url_decode(seg).alias("slug")))
+    return (asked.where(F.col("slug").rlike(r"^[a-z0-9-]+\z"))
+            .groupBy("slug").agg(F.count(F.lit(1)).alias("requests")))
+
+
+def book_by_slug(cat) -> DataFrame:
+    """The detail record of every book slug requested in the log that resolves to a book.
+
+    A slug shared by several books resolves to the lowest id among those with
+    both their first author and publisher, as a key lookup returns one row.
+    """
+    asked = requested_slugs(cat.requests)
+    books = cat.books.where(F.col("slug").isNotNull()).join(asked.select("slug"), "slug", "left_semi")
+    books = relations.with_existing_parents(books, cat.authors, cat.publishers)
+    first = books.groupBy("slug").agg(F.min("id").alias("id"))
+    detail = relations.enrich_books(books.join(first, ["slug", "id"], "left_semi"), cat.authors, cat.publishers)
+    return detail.join(asked, "slug").select(
+        "slug", "requests", "id", "title", "short_title", "year", "tags", "version", "filename", "description",
+        "pages", "isbn", "external_link", "dir_dwl", "author_id", "author_name", "author_last_name", "author2_id",
+        "publisher_id", "publisher_name")
+
+
+def book_by_slug_query(spark: SparkSession, root: str) -> DataFrame:
+    return book_by_slug(read_catalog(spark, root))
+
+
+BOOK_BY_SLUG_SQL = """
+WITH r AS (SELECT DISTINCT request_id, method, path FROM requests),
+asked AS (
+  SELECT url_decode(regexp_extract(split_part(path, '?', 1), '^/v1/books/([^/]+)$', 1)) AS slug,
+         count(DISTINCT request_id) AS requests
+  FROM r WHERE method = 'GET' AND regexp_extract(split_part(path, '?', 1), '^/v1/books/([^/]+)$', 1) <> ''
+  GROUP BY 1),
+hit AS (
+  SELECT b.slug, min(b.id) AS id FROM books b JOIN authors a ON a.id = b.auth_id JOIN publishers p ON p.id = b.pub_id
+  WHERE b.slug IN (SELECT slug FROM asked) GROUP BY b.slug)
+SELECT s.slug, CAST(s.requests AS BIGINT) AS requests, b.id, b.title, b.short_title, b.year, b.tags, b.version,
+       b.filename, b.description, b.pages, b.isbn, b.external_link, b.dir_dwl, a.id AS author_id,
+       a.name AS author_name, a.last_name AS author_last_name, a2.id AS author2_id, p.id AS publisher_id,
+       p.name AS publisher_name
+FROM asked s JOIN hit h ON h.slug = s.slug JOIN books b ON b.id = h.id JOIN authors a ON a.id = b.auth_id
+JOIN publishers p ON p.id = b.pub_id LEFT JOIN authors a2 ON a2.id = b.auth2_id
+WHERE regexp_full_match(s.slug, '[a-z0-9-]+')
+"""
