@@ -93,3 +93,8 @@ def search_books(cat, title: str = "", tags=(), authslug: str = "", pubslug: str
 def search_books_query(spark: SparkSession, root: str) -> DataFrame:
     """Essays about the history of wars: stems make 'historias' match 'historia'."""
     return search_books(read_catalog(spark, root), title="historias de la guerra", tags=("ensayo",))
+
+
+def book_lexemes_query(spark: SparkSession, root: str) -> DataFrame:
+    """The search index: each book's sorted title lexemes, for repeated searches by array containment."""
+    return title_lexemes(read_catalog(spark, root).books)
