@@ -219,9 +219,9 @@ def denormalize_books_job(spark: SparkSession, root: str, out: str | None = None
     return materialize(view, out)
 
 
-def _parent_page(books: DataFrame, sort: str, page: int, page_size: int) -> DataFrame:
+def _parent_page(books: DataFrame, key: str, sort: str, page: int, page_size: int) -> DataFrame:
     spec = SortSpec.parse(sort, PARENT_BOOK_SORTS)
-    b = books.select("id", "title", "short_title", "year", "tags", "version")
+    b = books.select(key, "id", "title", "short_title", "year", "tags", "version")
     return paging.take_page(b, paging.ordering(spec, "title", "id"), page, page_size)
 
 
@@ -231,13 +231,13 @@ def author_books(cat, author_id: int = 1, sort: str = "id", page: int = 1,
     if author_id < 1:
         raise paging.PageError("author id must be at least 1")
     author = cat.authors.where(F.col("id") == author_id).select(
-        F.col("id").alias("author_id"), F.col("name").alias("author_name"),
-        F.col("last_name").alias("author_last_name")).limit(1)
-    rows = _parent_page(cat.books.where(F.col("auth_id") == author_id), sort, page, page_size)
-    rows = rows.withColumn("author_id", F.lit(author_id).cast("long"))
-    return rows.join(F.broadcast(author), "author_id").select(
-        "author_id", "author_name", "author_last_name", "position", "id", "title", "short_title", "year",
-        "tags", "version", "total_records")
+        F.col("id").alias("auth_id"), F.col("name").alias("author_name"),
+        F.col("last_name").alias("author_last_name"))
+    rows = _parent_page(cat.books.where(F.col("auth_id") == author_id), "auth_id", sort, page, page_size)
+    # The page holds at most page_size rows; the author side is one key lookup.
+    return rows.join(F.broadcast(author), "auth_id").select(
+        F.col("auth_id").alias("author_id"), "author_name", "author_last_name", "position", "id", "title",
+        "short_title", "year", "tags", "version", "total_records")
 
 
 def author_books_query(spark: SparkSession, root: str) -> DataFrame:
@@ -250,12 +250,11 @@ def publisher_books(cat, publisher_id: int = 1, sort: str = "id", page: int = 1,
     if publisher_id < 1:
         raise paging.PageError("publisher id must be at least 1")
     pub = cat.publishers.where(F.col("id") == publisher_id).select(
-        F.col("id").alias("publisher_id"), F.col("name").alias("publisher_name")).limit(1)
-    rows = _parent_page(cat.books.where(F.col("pub_id") == publisher_id), sort, page, page_size)
-    rows = rows.withColumn("publisher_id", F.lit(publisher_id).cast("long"))
-    return rows.join(F.broadcast(pub), "publisher_id").select(
-        "publisher_id", "publisher_name", "position", "id", "title", "short_title", "year", "tags", "version",
-        "total_records")
+        F.col("id").alias("pub_id"), F.col("name").alias("publisher_name"))
+    rows = _parent_page(cat.books.where(F.col("pub_id") == publisher_id), "pub_id", sort, page, page_size)
+    return rows.join(F.broadcast(pub), "pub_id").select(
+        F.col("pub_id").alias("publisher_id"), "publisher_name", "position", "id", "title", "short_title", "year",
+        "tags", "version", "total_records")
 
 
 def publisher_books_query(spark: SparkSession, root: str) -> DataFrame:
