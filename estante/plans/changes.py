@@ -567,3 +567,46 @@ def apply_change_feed_job(spark: SparkSession, root: str, out: str | None = None
     for o in outcomes[1:]:
         result = result.unionByName(o)
     return result
+
+
+# Reference SQL (DuckDB) for the deletes, stated with window functions over the distinct changes.
+
+DELETE_BOOKS_SQL = """
+WITH ch AS (SELECT DISTINCT seq, target_id FROM change_feed WHERE entity = 'book' AND action = 'delete'),
+r AS (SELECT ch.seq, ch.target_id AS id, b.id IS NOT NULL AS found, b.filename,
+             row_number() OVER (PARTITION BY ch.target_id, b.id IS NOT NULL ORDER BY ch.seq) AS k
+      FROM ch LEFT JOIN books b ON b.id = ch.target_id)
+SELECT seq, id, CASE WHEN found AND k = 1 THEN 'applied' ELSE 'not_found' END AS outcome,
+       CASE WHEN found AND k = 1 AND filename IS NOT NULL
+            THEN ['pdfs/' || filename || '.pdf', 'covers/' || filename || '.jpg',
+                  'torrents/' || filename || '.pdf.torrent', 'torrentadded/' || filename || '.pdf.torrent',
+                  'epubs/' || filename || '.epub']
+            ELSE CAST([] AS VARCHAR[]) END AS purge_paths
+FROM r
+"""
+
+DELETE_PUBLISHERS_SQL = """
+WITH ch AS (SELECT DISTINCT seq, target_id FROM change_feed WHERE entity = 'publisher' AND action = 'delete'),
+r AS (SELECT ch.seq, ch.target_id AS id, p.id IS NOT NULL AS found,
+             (SELECT count(*) FROM books b WHERE b.pub_id = ch.target_id) AS blocking
+      FROM ch LEFT JOIN publishers p ON p.id = ch.target_id),
+k AS (SELECT *, row_number() OVER (PARTITION BY id, found AND blocking = 0 ORDER BY seq) AS k FROM r)
+SELECT seq, id,
+       CASE WHEN NOT found THEN 'not_found' WHEN blocking > 0 THEN 'referenced'
+            WHEN k = 1 THEN 'applied' ELSE 'not_found' END AS outcome,
+       CAST(CASE WHEN found AND blocking > 0 THEN blocking ELSE 0 END AS BIGINT) AS blocking_books
+FROM k
+"""
+
+DELETE_AUTHORS_SQL = """
+WITH ch AS (SELECT DISTINCT seq, target_id FROM change_feed WHERE entity = 'author' AND action = 'delete'),
+r AS (SELECT ch.seq, ch.target_id AS id, a.id IS NOT NULL AS found,
+             (SELECT count(*) FROM books b WHERE b.auth_id = ch.target_id OR b.auth2_id = ch.target_id) AS blocking
+      FROM ch LEFT JOIN authors a ON a.id = ch.target_id),
+k AS (SELECT *, row_number() OVER (PARTITION BY id, found AND blocking = 0 ORDER BY seq) AS k FROM r)
+SELECT seq, id,
+       CASE WHEN NOT found THEN 'not_found' WHEN blocking > 0 THEN 'referenced'
+            WHEN k = 1 THEN 'applied' ELSE 'not_found' END AS outcome,
+       CAST(CASE WHEN found AND blocking > 0 THEN blocking ELSE 0 END AS BIGINT) AS blocking_books
+FROM k
+"""

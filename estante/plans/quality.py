@@ -170,3 +170,17 @@ UNION ALL
 SELECT 'publisher', id, 'name', CASE WHEN coalesce(name, '') = '' THEN 'required' ELSE 'too_long' END
 FROM publishers WHERE coalesce(name, '') = '' OR strlen(name) > 200
 """
+
+VALIDATE_USERS_SQL = """
+WITH v AS (
+  SELECT id,
+    CASE WHEN coalesce(name, '') = '' THEN 'required' WHEN strlen(name) > 500 THEN 'too_long' END AS name_rule,
+    CASE WHEN coalesce(email, '') = '' THEN 'required'
+         WHEN NOT regexp_full_match(email, '[a-zA-Z0-9.!#$%&''*+/=?^_`{|}~-]+@[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?(?:\\.[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?)*')
+           THEN 'invalid' END AS email_rule,
+    CASE WHEN password_hash IS NULL OR octet_length(password_hash) = 0 THEN 'required' END AS hash_rule
+  FROM users)
+SELECT id, map_from_entries(list_filter([{'k': 'name', 'v': name_rule}, {'k': 'email', 'v': email_rule},
+                                         {'k': 'password_hash', 'v': hash_rule}], lambda x: x.v IS NOT NULL)) AS errors
+FROM v WHERE name_rule IS NOT NULL OR email_rule IS NOT NULL OR hash_rule IS NOT NULL
+"""

@@ -171,3 +171,30 @@ UNION ALL SELECT 'processing_time_us', NULL, CAST(coalesce(sum(duration_us), 0)
 UNION ALL SELECT 'responses_by_status', status, CAST(count(*) AS BIGINT) FROM r WHERE status IS NOT NULL
           GROUP BY status
 """
+
+RESOLVE_CLIENT_IPS_SQL = """
+WITH r AS (SELECT request_id, any_value(real_ip) AS real_ip, any_value(forwarded_for) AS forwarded_for,
+                  any_value(remote_addr) AS remote_addr FROM requests GROUP BY request_id)
+SELECT request_id,
+       CASE WHEN real_ip IS NOT NULL AND real_ip <> '' THEN real_ip
+            WHEN forwarded_for IS NOT NULL AND forwarded_for <> ''
+              THEN regexp_replace(split_part(forwarded_for, ',', 1), '^\\s+|\\s+$', '', 'g')
+            WHEN regexp_full_match(remote_addr, '\\[[^\\[\\]]*\\]:[^:\\[\\]]*')
+              THEN regexp_extract(remote_addr, '^\\[([^\\[\\]]*)\\]', 1)
+            WHEN regexp_full_match(remote_addr, '[^:\\[\\]]*:[^:\\[\\]]*')
+              THEN regexp_extract(remote_addr, '^([^:\\[\\]]*):', 1)
+            ELSE remote_addr END AS client
+FROM r
+"""
+
+TOP_CLIENTS_SQL = f"""
+WITH c AS ({RESOLVE_CLIENT_IPS_SQL}),
+n AS (SELECT client, count(*) AS requests FROM c GROUP BY client)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, client) AS INTEGER) AS rank, client,
+       CAST(requests AS BIGINT) AS requests, requests / (SELECT count(*) FROM c) AS share
+FROM n ORDER BY requests DESC, client LIMIT 10
+"""
+
+DEDUPE_REQUESTS_SQL = """
+SELECT DISTINCT * FROM requests
+"""
