@@ -47,3 +47,8 @@ def max_id(table: DataFrame, col: str = "id") -> Column:
 def to_second(ts: Column) -> Column:
     """A timestamp rounded to the whole second, as a timestamp(0) column stores it."""
     return F.timestamp_micros(F.floor((F.unix_micros(ts) + F.lit(500_000)) / F.lit(1_000_000)) * F.lit(1_000_000))
+
+
+def utc_year(ts: Column) -> Column:
+    """Calendar year of an instant in UTC, whatever the session time zone."""
+    return F.year(F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")))

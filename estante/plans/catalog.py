@@ -290,7 +290,7 @@ def list_authors(cat, name: str = "", last_name: str = "", sort: str = "last_nam
 
 
 def list_authors_query(spark: SparkSession, root: str) -> DataFrame:
-    return list_authors(read_catalog(spark, root), sort="-book_count")
+    return list_authors(read_catalog(spark, root))
 
 
 def list_publishers(cat, name: str = "", sort: str = "name", page: int = 1,
@@ -425,8 +425,7 @@ SELECT * FROM (
 
 LIST_AUTHORS_SQL = """
 SELECT * FROM (
-  SELECT CAST(row_number() OVER (ORDER BY count(DISTINCT b.id) DESC NULLS FIRST, a.last_name, a.id) AS BIGINT)
-           AS position,
+  SELECT CAST(row_number() OVER (ORDER BY a.last_name ASC NULLS LAST, a.last_name, a.id) AS BIGINT) AS position,
          a.id, a.name, a.last_name, a.slug, CAST(count(DISTINCT b.id) AS BIGINT) AS book_count,
          CAST(count(*) OVER () AS BIGINT) AS total_records
   FROM authors a LEFT JOIN books b ON b.auth_id = a.id OR b.auth2_id = a.id

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from estante.functions import text as X
 from estante.operators import quality, relations
-from estante.operators.changes import assign_ids, exists_in, first_per, max_id, to_second
+from estante.operators.changes import assign_ids, exists_in, first_per, max_id, to_second, utc_year
 from estante.operators.slugs import assign_unique_slugs
 from estante.plans.identity import asset_paths
 from estante.sources.catalog import read_catalog
@@ -307,7 +307,7 @@ def insert_books(cat) -> tuple[DataFrame, dict]:
     ch = exists_in(ch, "publisher_id", cat.publishers, "id", "_p_ok")
     missing = F.col("_a_id").isNull() | ~F.col("_p_ok") | (F.col("author2_id").isNotNull() & ~F.col("_a2_ok"))
     rules = quality.book_errors(F.col("title"), F.col("year"), F.col("tags"), F.col("author_id"),
-                                F.col("publisher_id"), F.year("received_at"))
+                                F.col("publisher_id"), utc_year(F.col("received_at")))
     ch = ch.withColumn("_errors", rules)
     ch = ch.withColumn("_state", F.when(~F.col("accepted"), "invalid").when(missing, "missing_parent")
                        .when(F.size("_errors") > 0, "invalid"))
@@ -432,7 +432,7 @@ def patch_books(cat) -> tuple[DataFrame, dict]:
     static = F.when(~F.col("accepted"), "invalid").when(F.col("b_version").isNull(), "not_found")
     rows = ch.select(
         "seq", "id", static.alias("static_state"), missing.alias("missing_parent"), "expected_version",
-        F.year("received_at").alias("current_year"), "b_version", *[f"b_{c}" for c in PATCH_STATE],
+        utc_year(F.col("received_at")).alias("current_year"), "b_version", *[f"b_{c}" for c in PATCH_STATE],
         *[F.col(f).alias(f"p_{f}") for f in BOOK_FIELDS])
     schema = T.StructType([
         T.StructField("seq", T.LongType()), T.StructField("id", T.LongType()), T.StructField("outcome", T.StringType()),

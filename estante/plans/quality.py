@@ -16,7 +16,9 @@ from estante.sources.storage import materialize, new_output_dir, write_table
 
 def latest_book_year(cat) -> F.Column:
     """Year of the greatest books.created_at, as a scalar subquery."""
-    return cat.books.select(F.year(F.max("created_at"))).scalar()
+    from estante.operators.changes import utc_year
+
+    return cat.books.select(utc_year(F.max("created_at"))).scalar()
 
 
 def validate_books_query(spark: SparkSession, root: str) -> DataFrame:
