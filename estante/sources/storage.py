@@ -65,27 +65,34 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers that run its pandas functions.
 
-    The package is zipped once per application into the shared folder and
-    added with ``addPyFile``; a cluster that already installs it loses nothing.
+    The package is zipped once per application into the shared folder (through
+    Hadoop's file system, so any cluster store works) and added with
+    ``addPyFile``. Set ``spark.estante.shipPackage=false`` when the executors
+    already have it installed.
     """
+    import io
     import os
     import zipfile
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or spark.conf.get("spark.estante.shipPackage", "true").lower() == "false":
         return
     pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    target_dir = f"{shared_dir(spark)}/estante-pkg"
-    local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
-    if "://" in local_dir:
-        raise RuntimeError("install the estante package on the executors for a remote shared folder")
-    os.makedirs(local_dir, exist_ok=True)
-    archive = os.path.join(local_dir, f"estante-{app}-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
+    target = f"{shared_dir(spark)}/estante-pkg/estante-{app}-{uuid.uuid4().hex[:8]}.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
