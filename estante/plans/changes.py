@@ -494,17 +494,15 @@ def patch_books_job(spark: SparkSession, root: str, out: str | None = None) -> D
 # ---------------------------------------------------------------- ingest
 
 def ingest_change_feed_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Judge every distinct change; write typed accepted rows per entity and action,
-    and the rejects (seq, reason, raw payload) aside. Returns one decision per seq."""
-    from estante.sources.change_feed import PAYLOAD_FIELDS, NO_PAYLOAD
+    """Judge every distinct change; write the accepted rows typed, partitioned by entity and
+    action, and the rejects (seq, reason, raw payload) aside. Returns one decision per seq."""
+    from estante.sources.change_feed import typed_all
 
     out = out or new_output_dir(spark, "ingest")
     judged = materialize(ingest(read_catalog(spark, root).change_feed), f"{out}/judged")
     write_table(judged.where(~F.col("accepted")).select("seq", "entity", "action", "reason", "payload"),
                 f"{out}/rejects")
-    for entity, action in sorted(set(PAYLOAD_FIELDS) | NO_PAYLOAD):
-        typed = typed_changes(judged, entity, action).where("accepted").drop("accepted", "reason")
-        write_table(typed, f"{out}/accepted/{entity}_{action}")
+    write_table(typed_all(judged), f"{out}/accepted", partition_by=["entity", "action"])
     return judged.select("seq", "entity", "action", "accepted", "reason")
 
 

@@ -176,3 +176,26 @@ def typed_changes(judged: DataFrame, entity: str, action: str) -> DataFrame:
 def ingest(feed: DataFrame) -> DataFrame:
     """(seq, entity, action, accepted, reason) for every distinct change, with its payload."""
     return with_reason(distinct_changes(feed))
+
+
+def all_payload_fields() -> T.StructType:
+    """Every payload field of every kind of change (names never clash in type)."""
+    seen: dict[str, str] = {}
+    for fields in PAYLOAD_FIELDS.values():
+        for k, v in fields.items():
+            if seen.setdefault(k, v) != v:
+                raise ValueError(f"payload field {k} has two types")
+    return T.StructType([T.StructField(k, _SPARK_TYPES[v], True) for k, v in seen.items()])
+
+
+def typed_all(judged: DataFrame) -> DataFrame:
+    """Accepted changes of every kind with all payload fields typed (absent ones null).
+
+    The judge already allowed only each kind's own keys, so one parse with the
+    union of all fields types every row in a single pass.
+    """
+    schema = all_payload_fields()
+    parsed = F.from_json(F.col("payload"), schema)
+    return (judged.where("accepted")
+            .select("seq", "received_at", "entity", "action", "target_id", "expected_version", parsed.alias("_p"))
+            .select("seq", "received_at", "entity", "action", "target_id", "expected_version", "_p.*"))

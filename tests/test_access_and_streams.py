@@ -26,6 +26,7 @@ def _h(t):
 
 
 def test_every_decision_occurs(spark):
+    # Made-up accounts for the test.
     users = spark.createDataFrame([
         (1, AT, "u1", "u1@x", b"h", True, 1), (2, AT, "u2", "u2@x", b"h", False, 1), (3, AT, "u3", "u3@x", b"h", True, 1),
     ], schemas.USERS)
