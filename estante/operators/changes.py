@@ -26,9 +26,16 @@ def first_per(df: DataFrame, keys: list[str], flag: str = "_first", order: str =
 
 
 def exists_in(df: DataFrame, key: Column | str, table: DataFrame, table_key: str, flag: str) -> DataFrame:
-    """Flag rows whose ``key`` equals some ``table_key`` (a unique key of ``table``)."""
+    """Flag rows whose ``key`` equals some ``table_key`` value of ``table``.
+
+    The table is first semi-joined with the distinct keys the changes ask
+    about, so a large table is only filtered, never aggregated whole.
+    """
     k = F.col(key) if isinstance(key, str) else key
-    t = table.select(F.col(table_key).alias(f"{flag}_k")).distinct().withColumn(flag, F.lit(True))
+    wanted = df.select(k.alias("_wanted")).where(F.col("_wanted").isNotNull()).distinct()
+    t = (table.select(F.col(table_key).alias(f"{flag}_k"))
+         .join(wanted, F.col(f"{flag}_k") == wanted["_wanted"], "left_semi")
+         .distinct().withColumn(flag, F.lit(True)))
     return (df.join(t, k == t[f"{flag}_k"], "left").drop(f"{flag}_k")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
