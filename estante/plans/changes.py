@@ -214,7 +214,7 @@ def insert_publishers(cat) -> tuple[DataFrame, dict]:
     ch = changes_of(cat, "publisher", "insert").select("seq", "received_at", "accepted", "name")
     ch = ch.withColumn("_invalid", ~F.col("accepted") | quality.text_rules(F.col("name"), 200).isNotNull())
     ch = exists_in(ch, "name", cat.publishers, "name", "_name_taken")
-    ch = ch.withColumn("_candidate", ~F.col("_invalid") & ~F.col("_name_taken"))
+    ch = checkpointed(ch.withColumn("_candidate", ~F.col("_invalid") & ~F.col("_name_taken")))
     cands = first_per(ch.where("_candidate"), ["name"])
     ch = cands.unionByName(ch.where(~F.col("_candidate")).withColumn("_first", F.lit(False)))
     ch = ch.withColumn("outcome", F.when(F.col("_invalid"), "invalid").when(F.col("_first"), "applied")
@@ -313,11 +313,12 @@ def insert_books(cat) -> tuple[DataFrame, dict]:
                        .when(F.size("_errors") > 0, "invalid"))
     ch = ch.withColumn("filename", X.file_stem(F.col("_a_last"), F.col("_a_name"), F.col("short_title")))
     ch = exists_in(ch, "filename", cat.books.where(F.col("filename").isNotNull()), "filename", "_file_taken")
-    ch = ch.withColumn("_state", F.when(F.col("_state").isNull() & F.col("_file_taken"), "duplicate")
-                       .otherwise(F.col("_state")))
+    ch = checkpointed(ch.withColumn("_state", F.when(F.col("_state").isNull() & F.col("_file_taken"), "duplicate")
+                                    .otherwise(F.col("_state"))))
     cands = first_per(ch.where(F.col("_state").isNull()), ["filename"])
     ch = cands.unionByName(ch.where(F.col("_state").isNotNull()).withColumn("_first", F.lit(False)))
-    ch = ch.withColumn("outcome", F.coalesce("_state", F.when(F.col("_first"), "applied").otherwise("duplicate")))
+    ch = checkpointed(ch.withColumn("outcome", F.coalesce("_state", F.when(F.col("_first"), "applied")
+                                                          .otherwise("duplicate"))))
     applied = ch.where(F.col("outcome") == "applied").withColumn(
         "base", X.book_base_slug(F.col("_a_last"), F.col("_a_name"), F.col("short_title")))
     applied = assign_unique_slugs(applied, "base", "seq", taken=cat.books.select("slug"))
