@@ -109,3 +109,17 @@ def take_page(df: DataFrame, order: list[Column], page: int, page_size: int,
     if total_col:
         rows = rows.withColumn(total_col, total(df))
     return rows
+
+
+def page_metadata(page_rows: DataFrame, page: int, page_size: int, total_col: str = "total_records") -> DataFrame:
+    """The listing's metadata: current_page, page_size, first_page, last_page, total_records.
+
+    Built from the page's own rows, so a page past the end has no metadata
+    row at all, as the service reports an empty metadata object then.
+    """
+    return (page_rows.groupBy().agg(F.max(total_col).alias("total_records"), F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 0)
+            .select(F.lit(page).cast("long").alias("current_page"), F.lit(page_size).cast("long").alias("page_size"),
+                    F.lit(1).cast("long").alias("first_page"),
+                    F.ceil(F.col("total_records") / F.lit(page_size)).cast("long").alias("last_page"),
+                    "total_records"))

@@ -71,3 +71,27 @@ class Catalog:
 
 def read_catalog(spark: SparkSession, root: str) -> Catalog:
     return Catalog(spark, root)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str],
+                    partitions: int = 64) -> DataFrame:
+    """Read one table from a relational store, split into ``partitions`` ranges of ``id``.
+
+    The id bounds come from one aggregate query; each partition then reads its
+    own range in parallel. Columns are cast to the declared schema.
+    """
+    declared = schemas.TABLES[name]
+    key = "id" if "id" in declared.fieldNames() else declared.fieldNames()[0]
+    bounds = (spark.read.jdbc(url, f"(SELECT min({key}) AS lo, max({key}) AS hi FROM {name}) b",
+                              properties=properties).first())
+    if bounds is None or bounds["lo"] is None or declared[key].dataType.typeName() != "long":
+        df = spark.read.jdbc(url, name, properties=properties)
+    else:
+        df = spark.read.jdbc(url, name, column=key, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+                             numPartitions=partitions, properties=properties)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
+def write_jdbc_table(df: DataFrame, url: str, name: str, properties: dict[str, str]) -> None:
+    """Append ``df`` to a relational table (a new table name per run keeps writes repeatable)."""
+    df.write.mode("append").jdbc(url, name, properties=properties)

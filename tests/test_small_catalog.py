@@ -116,3 +116,11 @@ def test_versioned_patches_one_wins(spark):
 def test_schema_of_listing(cat):
     assert catalog.list_books(cat).columns == catalog.LIST_COLUMNS
     assert schemas.BOOKS.fieldNames()[0] == "id"
+
+
+def test_page_metadata(cat):
+    from estante.operators.paging import page_metadata
+
+    meta = page_metadata(catalog.list_books(cat, page=3, page_size=2), 3, 2).collect()
+    assert [tuple(m) for m in meta] == [(3, 2, 1, 3, 5)]
+    assert page_metadata(catalog.list_books(cat, page=4, page_size=2), 4, 2).count() == 0
