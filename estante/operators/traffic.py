@@ -18,7 +18,6 @@ only the current session's two numbers of state.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,12 +97,10 @@ def token_bucket(events: DataFrame, key: str, order: list[str], rid: str, rps: f
     period_us = int(round(1_000_000 / rps))
     cap_us = burst * period_us
     ev = _session_starts(events, key, order, cap_us)
-    sweep_reset = None
     if idle_us is not None:
         # First whole minute strictly after the previous event plus the idle limit.
         first_sweep = (F.floor((F.col("_prev") + F.lit(idle_us)) / F.lit(MINUTE_US)) + 1) * F.lit(MINUTE_US)
-        sweep_reset = F.col("_prev").isNull() | (first_sweep < F.col("_us"))
-        ev = ev.withColumn("fresh", sweep_reset)
+        ev = ev.withColumn("fresh", F.col("_prev").isNull() | (first_sweep < F.col("_us")))
     extra = ["fresh"] if idle_us is not None else []
     keyed = ev.select(F.col(key).alias("_k"), "_session", "_us", F.col(rid).alias("_rid"), *extra, *order[1:])
     fields = [T.StructField("_k", events.schema[key].dataType), T.StructField("_rid", events.schema[rid].dataType)]

@@ -28,7 +28,7 @@ LIST_COLUMNS = [
 ]
 
 
-def _local(df: DataFrame, bound: int) -> DataFrame:
+def localize_page(df: DataFrame, bound: int) -> DataFrame:
     """Bring a result of proven small size (a page) into a local relation.
 
     The page is computed once; the later joins then broadcast it instead of
@@ -73,7 +73,7 @@ def list_books(cat, tags=(), authslug: str = "", pubslug: str = "", sort: str =
     books = filtered_books(cat, tags, authslug, pubslug).select(
         "id", "title", "short_title", "year", "tags", "created_at", "slug", "filename", "version", "dir_dwl",
         "auth_id", "auth2_id", "pub_id")
-    rows = _local(paging.take_page(books, paging.ordering(spec, "title", "id"), page, page_size), page_size)
+    rows = localize_page(paging.take_page(books, paging.ordering(spec, "title", "id"), page, page_size), page_size)
     return relations.enrich_books(rows, cat.authors, cat.publishers, small=True).select(*LIST_COLUMNS)
 
 

@@ -24,7 +24,7 @@ from estante.functions.stemmer import stem
 from estante.functions.text import words
 from estante.operators import paging, relations
 from estante.operators.paging import SortSpec
-from estante.plans.catalog import BOOK_SORTS, LIST_COLUMNS, _local, filtered_books
+from estante.plans.catalog import BOOK_SORTS, LIST_COLUMNS, filtered_books, localize_page
 from estante.sources.catalog import read_catalog
 from estante.sources.storage import ship_package
 
@@ -86,7 +86,7 @@ def search_books(cat, title: str = "", tags=(), authslug: str = "", pubslug: str
             books = books.limit(0)
         else:
             books = books.join(title_matches(books.select("id", "title"), lexemes), "id", "left_semi")
-    rows = _local(paging.take_page(books, paging.ordering(spec, "title", "id"), page, page_size), page_size)
+    rows = localize_page(paging.take_page(books, paging.ordering(spec, "title", "id"), page, page_size), page_size)
     return relations.enrich_books(rows, cat.authors, cat.publishers, small=True).select(*LIST_COLUMNS)
 
 

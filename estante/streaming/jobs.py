@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estante.operators import access, traffic
 from estante.sources import schemas
 from estante.sources.catalog import read_catalog, table_path
-from estante.sources.change_feed import typed_changes, with_reason, PAYLOAD_FIELDS, NO_PAYLOAD
+from estante.sources.change_feed import NO_PAYLOAD, PAYLOAD_FIELDS, typed_changes, with_reason
 from estante.sources.storage import new_output_dir, ship_package
 
 DEDUPE_WATERMARK = "1 hour"
@@ -226,7 +226,6 @@ def rate_limit_stream(spark: SparkSession, root: str, work: str | None = None, l
         rows_b = rows.withColumn("_minute", F.floor(F.col("logged_us") / F.lit(MINUTE_US)))
         per_minute = rows_b.groupBy("_minute").agg(F.max("ts_us").alias("_m"))
         # One row per minute of log time in this batch.
-        from pyspark.sql import Window
         per_minute = per_minute.withColumn(
             "_before", F.max("_m").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)))
         within = Window.partitionBy("_minute").orderBy("logged_us").rangeBetween(Window.unboundedPreceding, -1)

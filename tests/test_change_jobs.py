@@ -4,7 +4,6 @@ import datetime as dt
 import hashlib
 import json
 
-import pytest
 
 from estante.plans import accounts, changes
 from estante.sources.catalog import read_catalog
