@@ -274,3 +274,17 @@ def rate_limit_stream(spark: SparkSession, root: str, work: str | None = None, l
         _finalize(load(last, "pending"), load(last, "clients"), period_us, cap_us).select(
             "request_id", "client", "allowed").write.mode("overwrite").parquet(flushed)
     return spark.read.parquet(f"{work}/labels").select("request_id", "client", "allowed")
+
+
+def dedupe_requests_stream(spark: SparkSession, root: str, work: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    """The clean request log written by a stream: one row per request, partitioned by UTC day of ts."""
+    from estante.plans.traffic import utc_day
+
+    work = work or new_output_dir(spark, "requests_clean_stream")
+    clean = distinct_requests(read_stream(spark, root, "requests", max_files)).withColumn("day", utc_day())
+    q = (clean.writeStream.outputMode("append").format("parquet").partitionBy("day")
+         .option("path", f"{work}/requests").option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start())
+    run(q)
+    return spark.read.schema(clean.schema).parquet(f"{work}/requests").drop("day")

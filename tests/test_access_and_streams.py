@@ -77,7 +77,7 @@ def test_streams_survive_a_restart_and_match_batch(spark, sf001):
     pieces = _split_requests(spark, sf001, 3)
     live = tempfile.mkdtemp(prefix="estante-live-")
     os.makedirs(os.path.join(live, "requests.parquet"))
-    work = {name: tempfile.mkdtemp(prefix=f"estante-{name}-") for name in ("metrics", "limit", "auth")}
+    work = {name: tempfile.mkdtemp(prefix=f"estante-{name}-") for name in ("metrics", "limit", "auth", "clean")}
     for k, piece in enumerate(pieces):
         for f in os.listdir(piece):
             if f.endswith(".parquet"):
@@ -88,8 +88,11 @@ def test_streams_survive_a_restart_and_match_batch(spark, sf001):
             if not os.path.exists(dst):
                 os.symlink(os.path.join(sf001, f"{name}.parquet"), dst)
         metrics = jobs.running_metrics_stream(spark, live, work["metrics"], max_files=1)
+        clean = jobs.dedupe_requests_stream(spark, live, work["clean"], max_files=1)
         decided = jobs.authorize_stream(spark, live, work["auth"], max_files=1)
     assert sorted(metrics.collect()) == sorted(traffic.request_metrics_query(spark, sf001).collect())
+    clean_batch = traffic.clean_requests(traffic.read_catalog(spark, sf001))
+    assert clean.count() == clean_batch.count() and clean.exceptAll(clean_batch).count() == 0
     batch = traffic.authorize_requests_query(spark, sf001)
     assert decided.count() == batch.count()
     assert decided.exceptAll(batch).count() == 0
