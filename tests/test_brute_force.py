@@ -127,3 +127,25 @@ def test_listing_pages_tile_the_result(spark, sf001):
     numbered = {r.id: r.position for r in catalog.paginate_all(cat, sort="title", page_size=100).collect()}
     assert [numbered[i] for _, i in seen] == [p for p, _ in seen] == list(range(1, 301))
     assert math.ceil(total / 100) == max(r.last_page for r in catalog.paginate_all(cat, page_size=100).collect())
+
+
+def test_export_omits_zero_values(spark, sf001):
+    import json
+
+    details = {r.id: r.asDict() for r in catalog.denormalize_books(read_catalog(spark, sf001)).collect()}
+    for r in identity.export_catalog_json_job(spark, sf001).collect()[:500]:
+        record, row = json.loads(r.json), details[r.id]
+        assert "created_at" not in record and record["id"] == row["id"] and record["version"] == row["version"]
+        for key in identity.EXPORT_KEYS:
+            v = row[key]
+            if key.startswith("author2_"):
+                assert (key in record) == (v is not None)
+            elif key not in ("id", "version"):
+                assert (key in record) == (v not in (None, 0, False, "", []) and v != [])
+
+
+def test_document_metadata_strips_only_control_characters(spark, sf001):
+    got = identity.document_metadata_query(spark, sf001).collect()
+    control = re.compile("[\x00-\x1f\x7f]")
+    assert got and all(not control.search(r.title + r.author + r.publisher + r.comment) for r in got)
+    assert all(r.comment.startswith(r.title + " by ") for r in got)
