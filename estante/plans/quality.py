@@ -186,3 +186,9 @@ SELECT id, map_from_entries(list_filter([{'k': 'name', 'v': name_rule}, {'k': 'e
                                          {'k': 'password_hash', 'v': hash_rule}], lambda x: x.v IS NOT NULL)) AS errors
 FROM v WHERE name_rule IS NOT NULL OR email_rule IS NOT NULL OR hash_rule IS NOT NULL
 """
+
+CHECK_NOT_NULL_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls "
+    f"FROM {t}"
+    for t, cols in schemas.REQUIRED_COLUMNS.items() for c in cols
+) + "\n) WHERE nulls > 0"
