@@ -192,3 +192,22 @@ CHECK_NOT_NULL_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     f"FROM {t}"
     for t, cols in schemas.REQUIRED_COLUMNS.items() for c in cols
 ) + "\n) WHERE nulls > 0"
+
+VALIDATE_BOOKS_SQL = """
+WITH y AS (SELECT year(max(created_at)) AS current_year FROM books),
+v AS (
+  SELECT b.id,
+    CASE WHEN coalesce(b.title, '') = '' THEN 'required' WHEN strlen(b.title) > 500 THEN 'too_long' END AS t_rule,
+    CASE WHEN coalesce(b.year, 0) = 0 THEN 'required' WHEN b.year < 1000 THEN 'too_early'
+         WHEN b.year > y.current_year THEN 'in_future' END AS y_rule,
+    CASE WHEN len(coalesce(b.tags, [])) = 0 THEN 'too_few' WHEN len(b.tags) > 3 THEN 'too_many'
+         WHEN len(list_distinct(b.tags)) + CASE WHEN len(list_filter(b.tags, lambda x: x IS NULL)) > 0 THEN 1 ELSE 0 END
+              < len(b.tags) THEN 'repeated' END AS g_rule,
+    CASE WHEN coalesce(b.auth_id, 0) < 1 THEN 'invalid' END AS a_rule,
+    CASE WHEN coalesce(b.pub_id, 0) < 1 THEN 'invalid' END AS p_rule
+  FROM books b, y)
+SELECT id, map_from_entries(list_filter([{'k': 'title', 'v': t_rule}, {'k': 'year', 'v': y_rule},
+                                         {'k': 'tags', 'v': g_rule}, {'k': 'author_id', 'v': a_rule},
+                                         {'k': 'publisher_id', 'v': p_rule}], lambda x: x.v IS NOT NULL)) AS errors
+FROM v WHERE coalesce(t_rule, y_rule, g_rule, a_rule, p_rule) IS NOT NULL
+"""
