@@ -39,7 +39,7 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
 class Memo(dict):
     """Results of ``fn`` by argument. ``trim`` empties it once it is large, so memory stays bounded."""
 
-    def __init__(self, fn: Callable, limit: int = 1_000_000):
+    def __init__(self, fn: Callable, limit: int = 500_000):
         super().__init__()
         self.fn, self.limit = fn, limit
 
