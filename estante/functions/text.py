@@ -28,7 +28,7 @@ _SURROGATES = range(0xD800, 0xE000)
 
 
 def _strip_marks(s: str) -> str:
-    return "".join(ch for ch in s if not unicodedata.combining(ch))
+    return "".join(ch for ch in s if not unicodedata.category(ch).startswith("M"))
 
 
 @functools.cache
@@ -75,9 +75,8 @@ def _ascii_clean_table() -> tuple[str, str]:
 @functools.cache
 def _expansion_map_and_class():
     _, _, _, multi = _fold_tables()
-    # Precomposed Hangul syllables (U+AC00-U+D7A3) are left composed: their
-    # 11,172 algorithmic decompositions would triple the table that every
-    # folding query plans with, for a script the catalogue does not hold.
+    # Hangul syllables (U+AC00-U+D7A3) decompose by arithmetic, in _split_hangul,
+    # so their 11,172 entries need not travel with every query.
     keys = sorted(k for k in multi if not 0xAC00 <= ord(k) <= 0xD7A3)
     # One string literal, split into a map once by constant folding.
     text = "\x01".join(f"{k}\x02{multi[k]}" for k in keys)
@@ -106,6 +105,20 @@ def _fold_literals() -> tuple[Column, Column, Column, Column]:
     return _LITERALS[key]
 
 
+def _split_hangul(c: Column) -> Column:
+    """Hangul syllables as their letters: 588 syllables for each initial, 28 for each vowel in it, finals from 1."""
+    initials, vowels, finals = ("".join(map(chr, range(start, start + n))) for start, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
+
+    def letters(ch: Column) -> Column:
+        place = F.ascii(ch) - 0xAC00
+        letter = lambda among, at: F.substr(F.lit(among), at.cast("int"), F.lit(1))
+        final = F.when(place % 28 > 0, letter(finals, place % 28)).otherwise("")
+        return F.when(ch.between("\uac00", "\ud7a3"), F.concat(
+            letter(initials, F.floor(place / 588) + 1), letter(vowels, F.floor(place % 588 / 28) + 1), final)).otherwise(ch)
+
+    return F.when(F.rlike(c, F.lit("[\uac00-\ud7a3]")), F.array_join(F.transform(F.split(c, ""), letters), "")).otherwise(c)
+
+
 def fold(col: Column | str) -> Column:
     """Accent fold: the fixed pre-replacements, then NFKD without combining marks.
 
@@ -123,7 +136,7 @@ def fold(col: Column | str) -> Column:
             F.transform(F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(expansions, ch), ch)), ""
         ),
     ).otherwise(c)
-    return F.call_function("translate", expanded, matching, replacing)
+    return F.call_function("translate", _split_hangul(expanded), matching, replacing)
 
 
 def slugify(col: Column | str) -> Column:
@@ -179,24 +192,6 @@ def words(col: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(fold(c)), F.lit("[\\p{L}\\p{Nd}]+"), 0)
 
 
-def utf8_len(col: Column | str) -> Column:
-    """Length in UTF-8 bytes (the service's limits count bytes, not characters)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.octet_length(c)
-
-
 def python_fold(s: str) -> str:
     """The same fold in plain Python, for query arguments handled on the client."""
-    out = []
-    for ch in s:
-        if 0xAC00 <= ord(ch) <= 0xD7A3:
-            out.append(ch)
-        else:
-            out.append(_strip_marks(unicodedata.normalize("NFKD", PRE_FOLD.get(ch, ch))))
-    return "".join(out)
-
-
-def python_words(s: str) -> list[str]:
-    import regex
-
-    return regex.findall(r"[\p{L}\p{Nd}]+", python_fold(s).lower())
+    return "".join(_strip_marks(unicodedata.normalize("NFKD", PRE_FOLD.get(ch, ch))) for ch in s)

@@ -67,6 +67,12 @@ def validate_books(books: DataFrame, current_year: Column) -> DataFrame:
             .select("id", errs.alias("errors")).where(F.size("errors") > 0))
 
 
+def token_rules(token: Column) -> Column:
+    """'required' for a missing or empty plaintext token, 'wrong_length' unless it has 26 bytes."""
+    given = F.coalesce(token, F.lit(""))
+    return first_failure((given == "", "required"), (F.octet_length(given) != 26, "wrong_length"))
+
+
 def email_rules(email: Column) -> Column:
     e = F.coalesce(email, F.lit(""))
     return first_failure((e == "", "required"), (~e.rlike(EMAIL_PATTERN), "invalid"))

@@ -440,7 +440,7 @@ def requested_slugs(requests: DataFrame) -> DataFrame:
     from estante.operators.traffic import dedupe
 
     seg = F.regexp_extract(web.path_only("path"), r"^/v1/books/([^/]+)\z", 1)
-    asked = (dedupe(requests).where((F.col("method") == "GET") & (seg != ""))
+    asked = (dedupe(requests.where((F.col("method") == "GET") & (seg != "")))
              .select("request_id", F.try_url_decode(seg).alias("slug")))
     return (asked.where(F.col("slug").rlike(r"^[a-z0-9-]+\z"))
             .groupBy("slug").agg(F.count(F.lit(1)).alias("requests")))

@@ -33,7 +33,13 @@ def judged_feed(cat) -> DataFrame:
 
 
 def changes_of(cat, entity: str, action: str) -> DataFrame:
-    return typed_changes(judged_feed(cat), entity, action)
+    """The judged changes of one kind; only that kind is judged, unless the whole feed has been already."""
+    if "_judged" in cat.__dict__:
+        return typed_changes(cat.__dict__["_judged"], entity, action)
+    kinds = cat.__dict__.setdefault("_judged_kinds", {})
+    if (entity, action) not in kinds:
+        kinds[entity, action] = checkpointed(ingest(cat.change_feed.where((F.col("entity") == entity) & (F.col("action") == action))))
+    return typed_changes(kinds[entity, action], entity, action)
 
 
 def _finish(spark: SparkSession, out: str, outcomes: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -79,7 +85,7 @@ def _guarded_delete(ch: DataFrame, parents: DataFrame, blocking: DataFrame) -> D
     outcome = (F.when(~F.col("_exists"), "not_found").when(F.col("_blocking") > 0, "referenced")
                .when(F.col("_first"), "applied").otherwise("not_found"))
     return ch.select("seq", "id", outcome.alias("outcome"),
-                     F.when(F.col("_blocking") > 0, F.col("_blocking")).otherwise(F.lit(0)).cast("long")
+                     F.when(F.col("_exists") & (F.col("_blocking") > 0), F.col("_blocking")).otherwise(F.lit(0)).cast("long")
                      .alias("blocking_books"))
 
 

@@ -3,12 +3,15 @@ embedded document metadata, and the JSON export of the book records."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estante.functions import text as X
+from estante.operators import relations
 from estante.operators.slugs import assign_unique_slugs
-from estante.plans.catalog import denormalize_books
+from estante.plans.catalog import denormalize_books, tag_counts
 from estante.sources.catalog import read_catalog
 from estante.sources.storage import materialize, new_output_dir, write_table
 
@@ -184,6 +187,34 @@ def export_catalog_json_job(spark: SparkSession, root: str, out: str | None = No
     return records
 
 
+def json_records(cat) -> dict[str, DataFrame]:
+    """(record_key, json) of authors, publishers, tags and accounts; every key is written, nulls as null."""
+    utc = F.to_utc_timestamp("created_at", F.current_timezone())
+    created = F.concat(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss"), F.regexp_replace(
+        F.date_format(utc, ".SSSSSS"), r"\.?0*\z", ""), F.lit("Z"))
+    entities = {
+        "author": relations.author_book_counts(cat.books, cat.authors).select("author_id", "book_count").join(
+            cat.authors, F.col("author_id") == F.col("id")).select("id", "name", "last_name", "slug", F.col("book_count").alias("books")),
+        "publisher": relations.publisher_book_counts(cat.books, cat.publishers).select("publisher_id", "book_count").join(
+            cat.publishers, F.col("publisher_id") == F.col("id")).select("id", "name", "slug", F.col("book_count").alias("books")),
+        "tag": tag_counts(cat.books).where("name IS NOT NULL").select("name", F.col("book_count").alias("books")),
+        "user": cat.users.select("id", created.alias("created_at"), "name", "email", "activated"),
+    }
+    return {entity: rows.select(F.col(rows.columns[0]).cast("string").alias("record_key"), F.to_json(
+        F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("json")) for entity, rows in entities.items()}
+
+
+def export_records_json_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write authors, publishers, tags and accounts as JSON lines, apart per entity, and return (entity, record_key, json)."""
+    out = out or new_output_dir(spark, "records_json")
+    written = []
+    for entity, rows in json_records(read_catalog(spark, root)).items():
+        rows = materialize(rows, f"{out}/records/{entity}")
+        rows.select("json").write.text(f"{out}/lines/{entity}")
+        written.append(rows.select(F.lit(entity).alias("entity"), "record_key", "json"))
+    return reduce(DataFrame.unionByName, written)
+
+
 def scan_assets_query(spark: SparkSession, root: str) -> DataFrame:
     from estante.sources.assets import scan_assets
 

@@ -100,14 +100,17 @@ CATALOG_TABLES = ("books", "authors", "publishers", "users", "tokens", "permissi
 
 def load_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read each extract with its declared schema (conforming older books extracts),
-    write each typed table to a new folder, and report the rows written."""
+    write each typed table to a new folder, and report the rows; a table whose written rows differ in number from those read fails the job."""
     out = out or new_output_dir(spark, "catalog")
     counts = []
     for t in CATALOG_TABLES:
         write_table(read_table(spark, root, t), f"{out}/{t}")
         written = spark.read.schema(schemas.TABLES[t]).parquet(f"{out}/{t}")
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows"))
-    return reduce(DataFrame.unionByName, counts)
+        rows_read, rows = read_table(spark, root, t).count(), written.count()
+        if rows_read != rows:
+            raise RuntimeError(f"{t}: {rows_read} rows read, {rows} written")
+        counts.append((t, rows_read, rows))
+    return materialize(spark.createDataFrame(counts, "table_name string, rows_read long, rows long"), f"{out}/row_counts").select("table_name", "rows")
 
 
 # Reference SQL (DuckDB) for the constraint checks.

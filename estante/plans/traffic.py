@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from estante.functions import web
 from estante.operators import access, traffic
+from estante.sources.assets import resolve_segments
 from estante.sources.catalog import read_catalog
 from estante.sources.storage import materialize, new_output_dir
 
@@ -29,7 +30,7 @@ def dedupe_requests_job(spark: SparkSession, root: str, out: str | None = None)
     """Write the clean request log, one row per request, partitioned by UTC day of ``ts``."""
     out = out or new_output_dir(spark, "requests_clean")
     clean = clean_requests(read_catalog(spark, root)).withColumn("day", utc_day())
-    written = materialize(clean.repartition("day"), out, partition_by=["day"])
+    written = materialize(clean.hint("rebalance", "day"), out, partition_by=["day"])
     return written.drop("day")
 
 
@@ -65,11 +66,10 @@ def top_clients_query(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_clients_daily_query(spark: SparkSession, root: str) -> DataFrame:
     """Distinct clients per UTC day by HyperLogLog++ (1% standard error), without exact distinct counting."""
-    reqs = read_catalog(spark, root).requests.select("request_id", "ts", web.client_ip().alias("client"))
-    # Copies of a line share ts, so they fall on the same day; HLL ignores repeats.
+    reqs = clean_requests(read_catalog(spark, root)).select("ts", web.client_ip().alias("client"))
     return reqs.groupBy(utc_day().alias("day")).agg(
         F.approx_count_distinct("client", rsd=0.01).cast("double").alias("clients"),
-        F.count_distinct("request_id").alias("requests"))
+        F.count(F.lit(1)).alias("requests"))
 
 
 def rate_limit(cat, rps: float = RATE_PER_SECOND, burst: int = BURST, idle_us: int | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def authorize_requests_query(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_bearer_tokens_query(spark: SparkSession, root: str) -> DataFrame:
     cat = read_catalog(spark, root)
-    reqs = clean_requests(cat).where(web.bearer_pair("authorization"))
+    reqs = traffic.dedupe(cat.requests.where(web.bearer_pair("authorization")))
     r = access.resolve_bearer(reqs, cat.tokens, cat.users)
     return r.select("request_id", F.col("_user").alias("user_id"), F.coalesce("_expired", F.lit(False)).alias("expired"))
 
@@ -114,6 +114,35 @@ def admission_decisions_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def book_demand(cat) -> DataFrame:
+    """(book_id, views, downloads, clients) of every book: page views, file downloads, and distinct clients of both.
+
+    Requests are summed by what they name and by client before they meet the books, so a hot page is a few rows.
+    """
+    got = traffic.dedupe(cat.requests.where((F.col("method") == "GET") & (F.col("status") == 200)))
+    segment = F.regexp_extract(web.path_only("path"), r"^/v1/books/([^/]+)\z", 1)
+    slug = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+    file = F.try_element_at(resolve_segments(web.query_arg(web.query_pairs(web.query_string("path")), "file")), F.lit(-1))
+    stem = F.lit(None).cast("string")
+    for route, ending in (("/v1/pdfs", ".pdf"), ("/v1/epubs", ".epub"), ("/v1/torrs", ".pdf.torrent")):
+        stem = F.when((web.path_only("path") == route) & file.endswith(ending),
+                      F.substr(file, F.lit(1), F.length(file) - len(ending))).otherwise(stem)
+    named = (got.select(web.client_ip().alias("client"), F.when(segment != "", slug).alias("slug"), stem.alias("filename"))
+             .groupBy("client", "slug", "filename").agg(F.count(F.lit(1)).alias("n")))
+    views = cat.books.select("id", "slug").join(named.where("slug IS NOT NULL").drop("filename"), "slug").select(
+        "id", "client", F.col("n").alias("views"), F.lit(0).cast("long").alias("downloads"))
+    downloads = cat.books.select("id", "filename").join(named.where("filename IS NOT NULL").drop("slug"), "filename").select(
+        "id", "client", F.lit(0).cast("long").alias("views"), F.col("n").alias("downloads"))
+    used = (views.unionByName(downloads).groupBy("id", "client").agg(F.sum("views").alias("views"), F.sum("downloads").alias("downloads"))
+            .groupBy("id").agg(F.sum("views").alias("views"), F.sum("downloads").alias("downloads"), F.count("client").alias("clients")))
+    return cat.books.select("id").join(used, "id", "left").select(
+        F.col("id").alias("book_id"), *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("views", "downloads", "clients")))
+
+
+def book_demand_query(spark: SparkSession, root: str) -> DataFrame:
+    return book_demand(read_catalog(spark, root))
+
+
 LIST_SORTS = ("id", "title", "year", "tags", "created_at")
 MAX_PAGE = 10_000_000
 MAX_PAGE_SIZE = 100
@@ -129,7 +158,7 @@ def _int_arg(raw: F.Column, default: int) -> tuple[F.Column, F.Column]:
 
 def parse_list_requests(cat) -> DataFrame:
     """Typed search arguments of every logged book listing, with the service's argument errors."""
-    reqs = clean_requests(cat).where((F.col("method") == "GET") & (web.path_only("path") == "/v1/books"))
+    reqs = traffic.dedupe(cat.requests.where((F.col("method") == "GET") & (web.path_only("path") == "/v1/books")))
     pairs = web.query_pairs(web.query_string("path"))
     r = reqs.select("request_id", pairs.alias("_q"))
     def arg(key: str) -> F.Column:

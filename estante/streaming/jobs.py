@@ -6,16 +6,15 @@ repeating rows. ``run`` drives a job to the end of the available input
 (``availableNow``); on a live log the same queries run with a processing-time
 trigger instead.
 
-Repeated log lines are identical copies. The request log is written in
-``logged_at`` order, so copies arrive together: deduplication keys on
-(request_id, logged_at) under a ``logged_at`` watermark, which keeps the
-deduplication state bounded without dropping any first copy. The change feed
-carries no such order promise, so its deduplication keeps every seen ``seq``.
+Repeated log lines are identical copies that may arrive at any time, and files
+may arrive out of order. So deduplication keeps every id seen in Spark's state
+store, without a watermark: none would be late enough never to drop a first copy.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +23,7 @@ from estante.operators import access, traffic
 from estante.sources import schemas
 from estante.sources.catalog import read_catalog, table_path
 from estante.sources.change_feed import NO_PAYLOAD, PAYLOAD_FIELDS, typed_changes, with_reason
-from estante.sources.storage import new_output_dir, ship_package
-
-DEDUPE_WATERMARK = "1 hour"
+from estante.sources.storage import checkpointed, new_output_dir, ship_package, write_table
 
 
 def stream_path(root: str, name: str) -> str:
@@ -45,7 +42,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None
 
 
 def distinct_requests(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("logged_at", DEDUPE_WATERMARK).dropDuplicates(["request_id", "logged_at"])
+    return stream.dropDuplicates(["request_id"])
 
 
 def run(query) -> None:
@@ -120,160 +117,46 @@ def ingest_change_feed_stream(spark: SparkSession, root: str, work: str | None =
 # ---------------------------------------------------------------- rate limiting
 
 MINUTE_US = 60_000_000
-HOUR_US = 3_600_000_000
-
-
-def _bucket_replay_with_state(period_us: int, cap_us: int):
-    """Token bucket over rows sorted by (client, time), starting from each client's carried state."""
-    import numpy as np
-    import pandas as pd
-
-    def replay(batches):
-        cur, credit, last = None, cap_us, None
-        for pdf in batches:
-            allowed = np.empty(len(pdf), dtype=bool)
-            credits = np.empty(len(pdf), dtype=np.int64)
-            for i, (client, t, c0, l0) in enumerate(zip(pdf["client"], pdf["ts_us"], pdf["credit0"], pdf["last0"])):
-                if client != cur:
-                    cur = client
-                    if pd.isna(l0):
-                        credit, last = cap_us, int(t)
-                    else:
-                        credit, last = int(c0), int(l0)
-                credit = min(cap_us, credit + int(t) - last)
-                last = int(t)
-                if credit >= period_us:
-                    credit -= period_us
-                    allowed[i] = True
-                else:
-                    allowed[i] = False
-                credits[i] = credit
-            yield pd.DataFrame({"request_id": pdf["request_id"], "client": pdf["client"], "ts_us": pdf["ts_us"],
-                                "allowed": allowed, "credit": credits})
-    return replay
-
-
-def _finalize(rows: DataFrame, clients: DataFrame, period_us: int, cap_us: int) -> DataFrame:
-    """Labels for ``rows`` (request_id, client, ts_us), continuing each client's bucket state."""
-    seeded = rows.join(clients.select("client", F.col("credit").alias("credit0"), F.col("last_us").alias("last0")),
-                       "client", "left")
-    return (seeded.repartition("client").sortWithinPartitions("client", "ts_us", "request_id")
-            .select("request_id", "client", "ts_us", "credit0", "last0")
-            .mapInPandas(_bucket_replay_with_state(period_us, cap_us),
-                         "request_id long, client string, ts_us long, allowed boolean, credit long"))
-
-
-def _next_clients(clients: DataFrame, labels: DataFrame, horizon_us) -> DataFrame:
-    """Carry each client's last credit and time; drop clients whose bucket will be full again anyway."""
-    last = labels.groupBy("client").agg(
-        F.max_by(F.struct("credit", "ts_us"), F.struct("ts_us", "request_id")).alias("_s"))
-    last = last.select("client", F.col("_s.credit").alias("credit"), F.col("_s.ts_us").alias("last_us"))
-    kept = clients.join(last.select("client"), "client", "left_anti").unionByName(last)
-    return kept.where(F.col("last_us") >= F.lit(horizon_us))
+
+
+def mark_late(requests: DataFrame, lateness_us: int) -> DataFrame:
+    """Add ``too_late``: ts is more than ``lateness_us`` before the greatest ts among rows logged strictly earlier."""
+    rows = (requests.withColumn("_us", F.unix_micros("ts")).withColumn("_logged", F.unix_micros("logged_at"))
+            .withColumn("_minute", F.floor(F.col("_logged") / F.lit(MINUTE_US))))
+    # One row per minute of log time reaches the first window; the second looks inside a minute.
+    per_minute = rows.groupBy("_minute").agg(F.max("_us").alias("_m")).withColumn(
+        "_before", F.max("_m").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)))
+    within = Window.partitionBy("_minute").orderBy("_logged").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = F.greatest(F.max("_us").over(within), F.col("_before"))
+    return (rows.join(per_minute.select("_minute", "_before"), "_minute")
+            .withColumn("too_late", F.coalesce(F.col("_us") < earlier - F.lit(lateness_us), F.lit(False)))
+            .drop("_us", "_logged", "_minute", "_before"))
 
 
 def rate_limit_stream(spark: SparkSession, root: str, work: str | None = None, lateness_minutes: int = 10,
                       rps: float = 8, burst: int = 16, max_files: int | None = None) -> DataFrame:
     """Token-bucket labels over the request log read as a stream.
 
-    A row is too late when its ``ts`` is more than ``lateness_minutes`` before
-    the greatest ``ts`` among rows logged strictly earlier; too-late rows are
-    written aside. Kept rows wait in a pending table until no later row can
-    precede them in ``ts`` order (the greatest ``ts`` seen minus the lateness),
-    then each client's bucket is replayed over them, continuing from the
-    client's carried state. State (greatest ``ts``, pending rows, client
-    buckets, recently seen ids) is versioned by micro-batch id in the work
-    folder, so a replayed batch rewrites exactly its own version.
+    The stream keeps one narrow row per request id in a table that grows with
+    the log; Spark's own checkpoint holds its offsets and the ids seen. A label
+    depends on requests that may still arrive out of order, so labels are
+    computed from the table with the batch token bucket, which splits busy
+    clients by refill session. Any sequence of runs thus gives the labels of one
+    uninterrupted run. Rows more than ``lateness_minutes`` behind are written aside.
     """
     from estante.functions import web
 
-    ship_package(spark)
     work = work or new_output_dir(spark, "rate_limit_stream")
-    period_us = int(round(1_000_000 / rps))
-    cap_us = burst * period_us
-    late_us = lateness_minutes * MINUTE_US
-    state_root = f"{work}/state"
-    schemas_ = {
-        "meta": "max_ts_us long, max_logged_us long",
-        "pending": "request_id long, client string, ts_us long",
-        "clients": "client string, credit long, last_us long",
-        "seen": "request_id long, logged_us long",
-    }
-
-    def load(version: int | None, part: str) -> DataFrame:
-        if version is None:
-            return spark.createDataFrame([], schemas_[part])
-        return spark.read.schema(schemas_[part]).parquet(f"{state_root}/v={version}/{part}")
-
-    def committed_before(batch_id: int) -> int | None:
-        local = state_root[len("file:"):] if state_root.startswith("file:") else state_root
-        if not os.path.isdir(local):
-            return None
-        done = [int(d[2:]) for d in os.listdir(local)
-                if d.startswith("v=") and int(d[2:]) < batch_id and os.path.exists(f"{local}/{d}/_COMMITTED")]
-        return max(done) if done else None
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        prev = committed_before(batch_id)
-        meta = load(prev, "meta").collect()
-        max_ts_prev = meta[0]["max_ts_us"] if meta else None
-        rows = (batch.select("request_id", F.unix_micros("ts").alias("ts_us"), F.unix_micros("logged_at").alias("logged_us"),
-                             web.client_ip().alias("client"))
-                .dropDuplicates(["request_id"]).join(load(prev, "seen"), "request_id", "left_anti"))
-        rows = rows.persist()
-        # Greatest ts among rows logged strictly earlier: earlier batches, earlier
-        # minutes of this batch, and earlier rows of the same minute.
-        rows_b = rows.withColumn("_minute", F.floor(F.col("logged_us") / F.lit(MINUTE_US)))
-        per_minute = rows_b.groupBy("_minute").agg(F.max("ts_us").alias("_m"))
-        # One row per minute of log time in this batch.
-        per_minute = per_minute.withColumn(
-            "_before", F.max("_m").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)))
-        within = Window.partitionBy("_minute").orderBy("logged_us").rangeBetween(Window.unboundedPreceding, -1)
-        judged = (rows_b.join(per_minute.select("_minute", "_before"), "_minute")
-                  .withColumn("_earlier", F.greatest(F.max("ts_us").over(within), F.col("_before"),
-                                                     F.lit(max_ts_prev).cast("long")))
-                  .withColumn("too_late", F.coalesce(F.col("ts_us") < F.col("_earlier") - F.lit(late_us),
-                                                     F.lit(False))))
-        judged = judged.persist()
-        judged.where("too_late").select("request_id", "client", "ts_us").write.mode("overwrite").parquet(
-            f"{work}/too_late/batch={batch_id}")
-        stats = judged.agg(F.max("ts_us").alias("t"), F.max("logged_us").alias("l")).collect()[0]
-        max_ts = max([v for v in (max_ts_prev, stats["t"]) if v is not None], default=None)
-        max_logged = max([v for v in ((meta[0]["max_logged_us"] if meta else None), stats["l"]) if v is not None],
-                         default=None)
-        pending = load(prev, "pending").unionByName(
-            judged.where(~F.col("too_late")).select("request_id", "client", "ts_us"))
-        ready_before = (max_ts - late_us) if max_ts is not None else None
-        ready = pending.where(F.col("ts_us") < F.lit(ready_before)) if ready_before is not None else pending.limit(0)
-        labels = _finalize(ready, load(prev, "clients"), period_us, cap_us).persist()
-        labels.select("request_id", "client", "allowed").write.mode("overwrite").parquet(
-            f"{work}/labels/batch={batch_id}")
-        version = f"{state_root}/v={batch_id}"
-        horizon = (ready_before - cap_us) if ready_before is not None else 0
-        _next_clients(load(prev, "clients"), labels, horizon).write.mode("overwrite").parquet(f"{version}/clients")
-        pending.where(F.col("ts_us") >= F.lit(ready_before) if ready_before is not None else F.lit(True)) \
-            .write.mode("overwrite").parquet(f"{version}/pending")
-        seen = load(prev, "seen").unionByName(rows.select("request_id", "logged_us"))
-        seen.where(F.col("logged_us") >= F.lit((max_logged or 0) - HOUR_US)).write.mode("overwrite").parquet(
-            f"{version}/seen")
-        spark.createDataFrame([(max_ts, max_logged)], schemas_["meta"]).write.mode("overwrite").parquet(
-            f"{version}/meta")
-        local = version[len("file:"):] if version.startswith("file:") else version
-        open(f"{local}/_COMMITTED", "w").close()
-        for df in (labels, judged, rows):
-            df.unpersist()
-
-    q = (read_stream(spark, root, "requests", max_files).writeStream.foreachBatch(step)
+    arrived = distinct_requests(read_stream(spark, root, "requests", max_files)).select(
+        "request_id", "ts", "logged_at", web.client_ip().alias("client"))
+    q = (arrived.writeStream.outputMode("append").format("parquet").option("path", f"{work}/requests")
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     run(q)
-    # The input is drained: every pending row is final now.
-    last = committed_before(1 << 62)
-    flushed = f"{work}/labels/batch=flush{last}"
-    local_flushed = flushed[len("file:"):] if flushed.startswith("file:") else flushed
-    if last is not None and not os.path.exists(f"{local_flushed}/_SUCCESS"):
-        _finalize(load(last, "pending"), load(last, "clients"), period_us, cap_us).select(
-            "request_id", "client", "allowed").write.mode("overwrite").parquet(flushed)
-    return spark.read.parquet(f"{work}/labels").select("request_id", "client", "allowed")
+    kept = spark.read.schema(arrived.schema).parquet(f"{work}/requests")
+    marked = checkpointed(mark_late(kept, lateness_minutes * MINUTE_US))
+    write_table(marked.where("too_late").select("request_id", "client", "ts"), f"{work}/too_late/{uuid.uuid4().hex[:12]}")
+    return traffic.token_bucket(marked.where("NOT too_late"), "client", ["ts", "request_id"], "request_id", rps, burst).select(
+        "request_id", "client", "allowed")
 
 
 def dedupe_requests_stream(spark: SparkSession, root: str, work: str | None = None,

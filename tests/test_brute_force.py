@@ -9,6 +9,7 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
+from estante.functions import text
 from estante.functions.text import PRE_FOLD
 from estante.plans import catalog, identity, replay, search, traffic
 from estante.sources.catalog import read_catalog
@@ -20,11 +21,8 @@ def py_fold(s):
         return None
     out = []
     for ch in s:
-        if 0xAC00 <= ord(ch) <= 0xD7A3:
-            out.append(ch)
-            continue
         d = unicodedata.normalize("NFKD", PRE_FOLD.get(ch, ch))
-        out.append("".join(c for c in d if not unicodedata.combining(c)))
+        out.append("".join(c for c in d if unicodedata.category(c)[0] != "M"))
     return "".join(out)
 
 
@@ -42,6 +40,12 @@ def test_fold_and_author_slugs(spark, sf001):
                      for a in authors}
 
 
+def test_fold_of_every_kind_of_character(spark):
+    texts = ["각가힣 한국어 x", "e\ufe0f\u0301", "\u0915\u093f", "ﬁ½Ⅷ", None, "", *(chr(c) * 2 for c in range(0xAC00, 0xD7A4, 97))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", text.fold("t").alias("f")).collect()
+    assert {r.i: r.f for r in rows} == {i: py_fold(t) for i, t in enumerate(texts)}
+
+
 def test_asset_scan_and_reconcile(spark, sf001):
     root = "file:/srv/biblioteca/uploads/"
     allowed = {"covers": {".jpg", ".jpeg", ".png", ".gif", ".webp"}, "pdfs": {".pdf"}, "epubs": {".epub"},
