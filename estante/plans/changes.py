@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from estante.functions import text as X
 from estante.operators import quality, relations
 from estante.operators.changes import assign_ids, exists_in, first_per, max_id, to_second, utc_year
-from estante.operators.slugs import assign_unique_slugs
+from estante.operators.ordered import claim_in_order
+from estante.operators.slugs import assign_unique_slugs, move_slugs
 from estante.plans.identity import asset_paths
 from estante.sources.catalog import read_catalog
 from estante.sources.change_feed import ingest, typed_changes
@@ -163,32 +164,23 @@ def insert_authors_job(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def rename_authors(cat) -> tuple[DataFrame, dict]:
-    """Renames in seq order; the last applied rename of an author wins.
+    """Renames one after another in seq order; the last applied rename of an author wins.
 
-    A new name pair or slug conflicts when another author holds it in the
-    stored table, or another author claimed it by an earlier applied rename.
+    A new name pair or slug conflicts with another author who holds it at that
+    moment; one given up by an earlier rename is free.
     """
+    def claims(slug: str) -> F.Column:
+        pair = F.concat(F.lit("pair:"), F.length("name").cast("string"), F.lit(":"), "name", "last_name")
+        return F.array_compact(F.array(F.concat(F.lit("slug:"), slug), pair))
+
     ch = changes_of(cat, "author", "rename").select(
         "seq", F.col("target_id").alias("id"), "accepted",
         F.coalesce("name", F.lit("")).alias("name"), F.coalesce("last_name", F.lit("")).alias("last_name"))
     ch = ch.withColumn("new_slug", X.author_slug("last_name", "name"))
-    ch = exists_in(ch, "id", cat.authors, "id", "_exists")
-    invalid = ~F.col("accepted") | author_rules(F.col("last_name"))
-    pairs = cat.authors.select(F.col("id").alias("_hid"), F.col("name").alias("_hn"), F.col("last_name").alias("_hl"))
-    by_pair = (ch.join(pairs, (ch["name"] == pairs["_hn"]) & (ch["last_name"] == pairs["_hl"]) & (ch["id"] != pairs["_hid"]),
-                       "left_semi").select("seq").withColumn("_held", F.lit(True)))
-    slugs = cat.authors.select(F.col("id").alias("_sid"), F.col("slug").alias("_hs"))
-    by_slug = (ch.join(slugs, (ch["new_slug"] == slugs["_hs"]) & (ch["id"] != slugs["_sid"]), "left_semi")
-               .select("seq").withColumn("_held2", F.lit(True)))
-    ch = ch.join(by_pair, "seq", "left").join(by_slug, "seq", "left")
-    held = F.coalesce("_held", F.lit(False)) | F.coalesce("_held2", F.lit(False))
-    ch = ch.withColumn("_state", F.when(~F.col("_exists"), "not_found").when(invalid, "invalid")
-                       .when(held, "duplicate"))
-    cands = ch.where(F.col("_state").isNull())
-    claims = cands.groupBy("new_slug").agg(F.min_by("id", "seq").alias("_claimer"))
-    cands = cands.join(claims, "new_slug").withColumn(
-        "_state", F.when(F.col("id") == F.col("_claimer"), "applied").otherwise("duplicate")).drop("_claimer")
-    ch = cands.unionByName(ch.where(F.col("_state").isNotNull()))
+    valid = F.col("accepted") & ~author_rules(F.col("last_name"))
+    judged = claim_in_order(ch.select("seq", "id", F.when(valid, claims("new_slug")).alias("claims"), F.lit(None).alias("version")),
+                            cat.authors.select("id", claims("slug").alias("claims"), "version"))
+    ch = ch.join(judged.select("seq", F.col("outcome").alias("_state")), "seq").withColumn("_exists", F.col("_state") != "not_found")
     stored = cat.authors.select(F.col("id").alias("_aid"), F.col("slug").alias("_stored_slug"))
     w = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ch = ch.join(stored, ch["id"] == stored["_aid"], "left").withColumn(
@@ -243,23 +235,17 @@ def insert_publishers_job(spark: SparkSession, root: str, out: str | None = None
 
 
 def rename_publishers(cat) -> tuple[DataFrame, dict]:
-    """Renames in seq order. The slug changes only when the new name's base differs
-    from the base of the name it replaces; it then takes the first free suffix,
-    ignoring the publisher's own old slug."""
+    """Renames one after another in seq order; a name given up by an earlier rename is free.
+
+    The slug changes only when the new name's base differs from the base of the name it
+    replaces; it then takes the first free suffix, ignoring the publisher's own old slug."""
     ch = changes_of(cat, "publisher", "rename").select("seq", F.col("target_id").alias("id"), "accepted", "name")
-    ch = exists_in(ch, "id", cat.publishers, "id", "_exists")
-    invalid = ~F.col("accepted") | quality.text_rules(F.col("name"), 200).isNotNull()
-    names = cat.publishers.select(F.col("id").alias("_hid"), F.col("name").alias("_hn"))
-    held = (ch.join(names, (ch["name"] == names["_hn"]) & (ch["id"] != names["_hid"]), "left_semi")
-            .select("seq").withColumn("_held", F.lit(True)))
-    ch = ch.join(held, "seq", "left")
-    ch = ch.withColumn("_state", F.when(~F.col("_exists"), "not_found").when(invalid, "invalid")
-                       .when(F.coalesce("_held", F.lit(False)), "duplicate"))
-    cands = ch.where(F.col("_state").isNull())
-    claims = cands.groupBy("name").agg(F.min_by("id", "seq").alias("_claimer"))
-    cands = cands.join(claims, "name").withColumn(
-        "_state", F.when(F.col("id") == F.col("_claimer"), "applied").otherwise("duplicate")).drop("_claimer")
-    ch = cands.unionByName(ch.where(F.col("_state").isNotNull()))
+    valid = F.col("accepted") & quality.text_rules(F.col("name"), 200).isNull()
+    claims = F.array_compact(F.array("name"))
+    judged = claim_in_order(ch.select("seq", "id", F.when(valid, claims).alias("claims"), F.lit(None).alias("version")),
+                            cat.publishers.select("id", claims.alias("claims"), "version"))
+    ch = checkpointed(ch.join(judged.select("seq", F.col("outcome").alias("_state")), "seq")
+                      .withColumn("_exists", F.col("_state") != "not_found"))
     stored = cat.publishers.select(F.col("id").alias("_pid"), F.col("name").alias("_old_name"),
                                    F.col("slug").alias("_stored_slug"))
     ch = ch.join(stored, ch["id"] == stored["_pid"], "left")
@@ -267,8 +253,7 @@ def rename_publishers(cat) -> tuple[DataFrame, dict]:
     wa = Window.partitionBy("id").orderBy("seq")
     applied = applied.withColumn("_prev_name", F.coalesce(F.lag("name").over(wa), F.col("_old_name")))
     changed = applied.where(X.slugify("name") != X.slugify("_prev_name")).withColumn("base", X.slugify("name"))
-    slugged = assign_unique_slugs(changed.select("seq", "id", "base", "_stored_slug"), "base", "seq",
-                                  taken=cat.publishers.select("slug"), own_slug="_stored_slug")
+    slugged = move_slugs(changed.select("seq", "id", "base"), cat.publishers.select("id", "slug"))
     ch = ch.join(slugged.select("seq", F.col("slug").alias("_new_slug")), "seq", "left")
     w = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ch = ch.withColumn("slug", F.coalesce(F.last("_new_slug", ignorenulls=True).over(w), F.col("_stored_slug")))
@@ -423,8 +408,8 @@ def patch_books(cat) -> tuple[DataFrame, dict]:
     """Versioned partial updates, applied one after another per book in seq order.
 
     The slug is recomputed only for applied patches that change the book's
-    base (first author or short title), taking the first free suffix and
-    ignoring the book's own stored slug.
+    base (first author or short title), taking the first suffix that is free at
+    that moment and ignoring the book's own old slug.
     """
     ship_package(cat.spark)
     ch = changes_of(cat, "book", "patch").withColumnRenamed("target_id", "id")
@@ -458,8 +443,7 @@ def patch_books(cat) -> tuple[DataFrame, dict]:
     stored = books.select(F.col("id").alias("_bid"), F.col("slug").alias("_stored_slug"))
     r = r.join(stored, r["id"] == stored["_bid"], "left")
     changed = r.where((F.col("outcome") == "applied") & ~F.col("base").eqNullSafe(F.col("_base_before")))
-    slugged = assign_unique_slugs(changed.select("seq", "id", "base", "_stored_slug"), "base", "seq",
-                                  taken=books.select("slug"), own_slug="_stored_slug")
+    slugged = move_slugs(changed.select("seq", "id", "base"), books.select("id", "slug"))
     r = r.join(slugged.select("seq", F.col("slug").alias("_new_slug")), "seq", "left")
     w = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     r = r.withColumn("slug", F.coalesce(F.last("_new_slug", ignorenulls=True).over(w), F.col("_stored_slug")))

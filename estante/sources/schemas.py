@@ -43,6 +43,10 @@ CHANGE_FEED = _struct(
     ("seq", _L), ("received_at", _TS), ("entity", _S), ("action", _S), ("target_id", _L),
     ("expected_version", _I), ("payload", _S),
 )
+USER_UPDATES = _struct(
+    ("seq", _L), ("received_at", _TS), ("user_id", _L), ("expected_version", _I), ("name", _S), ("email", _S),
+    ("password_hash", _BIN), ("activated", _B),
+)
 ASSET_FILES = _struct(("path", _S), ("length", _L), ("modified_at", _TS))
 
 TABLES: dict[str, T.StructType] = {
@@ -55,6 +59,7 @@ TABLES: dict[str, T.StructType] = {
     "users_permissions": USERS_PERMISSIONS,
     "requests": REQUESTS,
     "change_feed": CHANGE_FEED,
+    "user_updates": USER_UPDATES,
     "asset_files": ASSET_FILES,
 }
 
