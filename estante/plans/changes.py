@@ -525,8 +525,11 @@ def feed_stages():
 
 def apply_change_feed_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply every change of the feed, stage by stage, each stage reading the tables the
-    previous one wrote. Returns (seq, entity, action, outcome) for every change and
-    writes a manifest naming the folder of each final table."""
+    previous one wrote. Returns one (seq, entity, action, outcome) for every change and
+    writes a manifest naming the folder of each final table.
+
+    A change that grants several codes is applied if one of them is; a change to a row that
+    an earlier change deleted is ``not_found``."""
     from estante.sources import schemas
 
     out = out or new_output_dir(spark, "apply_change_feed")
@@ -542,8 +545,11 @@ def apply_change_feed_job(spark: SparkSession, root: str, out: str | None = None
         current.__dict__["_judged"] = judged
         result, new_tables = job(current)
         outcome = F.col("outcome") if "outcome" in result.columns else F.lit("applied")
-        written = materialize(result.select("seq", F.lit(entity).alias("entity"), F.lit(action).alias("action"),
-                                            outcome.alias("outcome")), f"{out}/outcomes/{entity}_{action}")
+        applied = F.max(F.when(outcome == "applied", outcome))
+        per_change = result.groupBy("seq").agg(F.coalesce(applied, F.min(outcome)).alias("outcome"))
+        kind = judged.where((F.col("entity") == entity) & (F.col("action") == action)).select("seq", "entity", "action", "target_id")
+        written = materialize(kind.join(per_change, "seq", "left").withColumn("outcome", F.coalesce("outcome", F.lit("invalid"))),
+                              f"{out}/outcomes/{entity}_{action}")
         outcomes.append(written)
         for name, df in new_tables.items():
             path = f"{out}/stage{i:02d}_{entity}_{action}/{name}"
@@ -555,7 +561,11 @@ def apply_change_feed_job(spark: SparkSession, root: str, out: str | None = None
     result = outcomes[0]
     for o in outcomes[1:]:
         result = result.unionByName(o)
-    return result
+    deleted = (result.where((F.col("action") == "delete") & (F.col("outcome") == "applied"))
+               .groupBy("entity", "target_id").agg(F.min("seq").alias("deleted_at")))
+    late = (F.col("seq") > F.col("deleted_at")) & (F.col("outcome") != "invalid")
+    return result.join(deleted, ["entity", "target_id"], "left").select(
+        "seq", "entity", "action", F.when(late, "not_found").otherwise(F.col("outcome")).alias("outcome"))
 
 
 # Reference SQL (DuckDB) for the deletes, stated with window functions over the distinct changes.

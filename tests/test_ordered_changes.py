@@ -108,3 +108,18 @@ def test_merge_duplicates(spark):
     assert tables["books"].count() == 7
     assert {r.id for r in tables["authors"].collect()} == {1, 2, 3, 4, 5, 7}
     assert {r.id for r in tables["publishers"].collect()} == {1, 2, 3}
+
+
+def test_whole_feed_has_one_outcome_per_change(spark, tmp_path):
+    # A made-up account for the test.
+    users = [(1, BASE, "Ana", "ana@example.org", b"hash", True, 1)]
+    cat = cat_with(spark, [
+        (1, "book", "patch", 5, {"short_title": "Faro"}),
+        (2, "book", "delete", 5, {}),
+        (3, "book", "patch", 5, {"short_title": "Mundo"}),
+        (4, "permission", "grant", None, {"user_id": 1, "codes": ["books:write", "x:y"]}),
+        (5, "token", "revoke", None, {"user_id": "one"}),
+    ], users=users)
+    got = changes.apply_change_feed_job(spark, cat.root, str(tmp_path / "out")).collect()
+    assert sorted((r.seq, r.outcome) for r in got) == [
+        (1, "applied"), (2, "applied"), (3, "not_found"), (4, "applied"), (5, "invalid")]
