@@ -38,11 +38,11 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
             "n": pa.array([int(n) for lang, at in found.items() for n in sums[lang][at]], pa.int64())})
 
     counts = map_batches(labelled.select("lang", "text"), count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rows = counts.collect()  # languages times GRAMS at most
-    languages = sorted({r.lang for r in rows})
+    rows = counts.toArrow()  # languages times GRAMS at most
+    languages, at = np.unique(np.array(rows["lang"].to_pylist(), object), return_inverse=True)
+    languages = languages.tolist()
     table = np.full((GRAMS, len(languages)), 0.5)
-    for r in rows:
-        table[r.gram, languages.index(r.lang)] += r.n
+    table[rows["gram"].to_numpy(), at] += rows["n"].to_numpy()
     return languages, np.log(table / table.sum(axis=0)) if languages else table
 
 
@@ -52,8 +52,8 @@ def identify(docs: DataFrame, declared: str = "lang", host: str = "source", samp
     Four kinds of evidence are added as logarithms: the text's trigrams, the
     declared language (as reliable as it proves over all rows), and the host's
     languages, smoothed by those of its address suffix, smoothed by those of all
-    rows (``weight`` rows' worth each). The text model is fitted on ``sample`` rows at
-    most that declare a language; all counts cover all rows.
+    rows (``weight`` rows' worth each). The text model knows every declared language and is fitted on
+    about ``sample`` rows of each, or all if there are fewer; all counts cover all rows.
 
     A document is rejected if its text has no letters or looks less like any
     known language than random bytes do. Reads doc_id, text and the two named columns. Null or empty
@@ -61,9 +61,11 @@ def identify(docs: DataFrame, declared: str = "lang", host: str = "source", samp
     and hosts give no evidence of their own; repeated rows are judged each; an empty table gives an empty one.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.col(declared).alias("lang"), F.coalesce(F.col(host), F.lit("")).alias("host"))
-    chosen = (docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    languages, table = train(docs.where("lang IS NOT NULL").join(F.broadcast(chosen.distinct()), "doc_id", "left_semi"))
+    labelled = docs.where(F.col("lang").isNotNull() & F.rlike("text", F.lit(r"\p{L}"))).select(
+        "lang", "text", (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw"))
+    # The lowest draw always counts, so no language is left without a row.
+    shares = labelled.groupBy("lang").agg(F.greatest(sample / F.count("*"), F.min("draw")).alias("share"))
+    languages, table = train(labelled.join(F.broadcast(shares), "lang").where("draw <= share"))
     if not languages:
         return docs.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
     model = docs.sparkSession.sparkContext.broadcast(table.astype(np.float32))
