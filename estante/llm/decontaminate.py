@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,15 @@ NAME_SLOT, UNIT_SLOT, NUMBER_SLOT = (np.uint64(k) for k in (16, 32, 48))
 _core = re.compile(r"[\W_]+").sub
 
 
+class Match(NamedTuple):
+    """A window that a document and an item share."""
+
+    at: int  # in the document
+    place: int  # in the item
+    window: int
+    pairs: tuple[tuple[int, int], ...]  # the item's values and what stands for them
+
+
 def describe_word(word: str) -> int:
     """A word's hash (case and punctuation aside) and its flags; 0 if it is punctuation only."""
     core = _core("", word)
@@ -52,43 +65,94 @@ def template(text: str, memo: Memo) -> tuple[np.ndarray, np.ndarray]:
 
 
 def windows(docs: DataFrame, key: str, size: int, wanted=None) -> DataFrame:
-    """key, window (hash) and slots (the values under its placeholders) of each template window, once per row.
+    """key, window (hash), at (its place) and slots (the values under its placeholders) of each template window, once per row.
 
+    Places count the windows of a text in order; the high bits tell different texts with one key apart.
     ``wanted``: a broadcast sorted array of window hashes; others are left out at once.
     """
     memo = Memo(describe_word)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, hashes, slots = [], [], []
+        rows, hashes, places, slots = [], [], [], []
         for i, text in enumerate(texts(batch)):
             tokens, values = template(text, memo)
             found = window_hashes(tokens, size)
             span = min(size, len(tokens))
+            fixed = np.concatenate([[0], np.cumsum(values == 0)])
+            kept = np.flatnonzero(fixed[span:] > fixed[:len(fixed) - span])[:len(found)]  # placeholders alone are no template
             if wanted is None:
-                at = np.arange(len(found))
+                which = np.arange(len(kept))
+            elif len(wanted.value):
+                place = np.minimum(np.searchsorted(wanted.value, found[kept]), len(wanted.value) - 1)
+                which = np.flatnonzero(wanted.value[place] == found[kept])
             else:
-                place = np.minimum(np.searchsorted(wanted.value, found), len(wanted.value) - 1)
-                at = np.flatnonzero(wanted.value[place] == found) if len(wanted.value) else []
-            for k in at:
+                which = []
+            first = (xxhash.xxh64_intdigest(text) >> 33 << 32) if len(which) else 0
+            for n in which:
+                k = kept[n]
                 under = values[k:k + span]
-                if (under == 0).any():  # placeholders alone are no template
-                    rows.append(i)
-                    hashes.append(found[k])
-                    slots.append(under[under != 0].view(np.int64).tolist())
+                rows.append(i)
+                hashes.append(found[k])
+                places.append(first + int(n))
+                slots.append(under[under != 0].view(np.int64).tolist())
         return pa.RecordBatch.from_pydict({
-            key: batch.column(key).take(pa.array(rows, pa.int64())),
-            "window": pa.array(np.array(hashes, np.uint64).view(np.int64)), "slots": pa.array(slots, pa.list_(pa.int64()))})
+            key: batch.column(key).take(pa.array(rows, pa.int64())), "window": pa.array(np.array(hashes, np.uint64).view(np.int64)),
+            "at": pa.array(places, pa.int64()), "slots": pa.array(slots, pa.list_(pa.int64()))})
 
-    return map_batches(docs.select(F.col(key).cast("long"), "text"), cut, f"{key} long, window long, slots array<long>").distinct()
+    return map_batches(docs.select(F.col(key).cast("long"), "text"), cut, f"{key} long, window long, at long, slots array<long>").distinct()
+
+
+def agreement(votes: list[Match], others: list[Match] = ()) -> tuple[int, bool]:
+    """How many windows fit one exchange of values, and whether that exchange alters any.
+
+    Each value of the item stands for its commonest counterpart in ``votes``. Values that
+    have none there take the first one that ``others`` give.
+    """
+    counts: dict[int, Counter] = defaultdict(Counter)
+    for match in votes:
+        for asked, value in match.pairs:
+            counts[asked][value] += 1
+    stands_for = {asked: max(found, key=lambda v: (found[v], v)) for asked, found in counts.items()}
+    windows_found, altered = set(), any(a != b for a, b in stands_for.items())
+    for match in chain(votes, others):
+        exchange = dict(match.pairs) | stands_for
+        if all(exchange[asked] == value for asked, value in match.pairs):
+            windows_found.add(match.window)
+            stands_for = exchange
+            altered = altered or any(a != b for a, b in match.pairs)
+    return len(windows_found), altered
+
+
+def best_copy(matches: list[Match], total: int) -> tuple[int, bool]:
+    """The most windows that one copy of an item holds in a document, and whether its values were exchanged.
+
+    Windows of one copy keep their distance from its beginning, but for words put in or left out. So
+    every beginning is tried with an exchange of its own, completed by the windows whose
+    beginnings lie within an item's length, nearest first. The document as a whole is tried too, for copies in distant pieces.
+    """
+    best = agreement(matches)
+    starts: dict[int, list[Match]] = defaultdict(list)
+    for match in matches:
+        starts[match.at - match.place].append(match)
+    order = sorted(starts)
+    reach = max(m.place for m in matches) + 1
+    for start in order:
+        if best == (total, False):
+            break
+        near = order[bisect_left(order, start - reach):bisect_right(order, start + reach)]
+        near.sort(key=lambda s: abs(s - start))
+        best = max(best, agreement(starts[start], [m for s in near[1:] for m in starts[s]]), key=lambda found: (found[0], not found[1]))
+    return best
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, share: float = 0.5, broadcast_limit: int = 4_000_000) -> DataFrame:
     """doc_id, item_id, coverage and altered for every benchmark item that a document holds.
 
     Both sides become templates of typed placeholders, and their windows of
-    ``size`` tokens are joined by hash. Within a document and an item, a value of
+    ``size`` tokens are joined by hash. Within one copy of an item, a value of
     the item must always stand for the same value of the document; windows that
-    break the commonest such mapping don't count. An item is leaked if ``share`` of its
+    break the commonest such mapping don't count. A document may hold several copies with different values:
+    each has its own mapping, and the fullest one is reported. An item is leaked if ``share`` of its
     windows remain; ``altered`` tells that values were exchanged.
 
     The benchmark's window hashes are broadcast to filter the documents' windows
@@ -103,19 +167,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, share: floa
         known = np.array([r.window for r in hashes.collect()], np.int64).view(np.uint64)
         wanted = docs.sparkSession.sparkContext.broadcast(np.sort(known))
     found = windows(docs.where("doc_id IS NOT NULL"), "doc_id", size, wanted)
-    matches = checkpointed(found.join(items.withColumnRenamed("slots", "asked"), "window")
-                           .select("doc_id", "item_id", "window", F.arrays_zip("asked", "slots").alias("pairs")))
-
-    pair = ["doc_id", "item_id"]
-    mapping = (matches.select(*pair, F.explode("pairs").alias("p")).groupBy(*pair, "p.asked", "p.slots").count()
-               .groupBy(*pair, "asked").agg(F.max_by("slots", F.struct("count", "slots")).alias("stands_for"))
-               .groupBy(*pair).agg(F.map_from_entries(F.collect_list(F.struct("asked", "stands_for"))).alias("mapping"),
-                                   F.max(F.col("asked") != F.col("stands_for")).alias("altered")))
-    consistent = F.forall("pairs", lambda p: F.col("mapping")[p["asked"]] == p["slots"])
+    asked = items.select("item_id", "window", F.col("at").bitwiseAND(F.lit(2**32 - 1)).alias("place"), F.col("slots").alias("asked"))
     totals = items.groupBy("item_id").agg(F.count_distinct("window").alias("total"))
-    return (matches.join(mapping, pair, "left").where(consistent)
-            .groupBy(*pair).agg(F.count_distinct("window").alias("found"), F.coalesce(F.max("altered"), F.lit(False)).alias("altered"))
-            .join(totals, "item_id").withColumn("coverage", F.col("found") / F.col("total")).where(F.col("coverage") >= share)
+    matches = (found.join(asked, "window").groupBy("doc_id", "item_id")
+               .agg(F.collect_list(F.struct("at", "place", "window", "asked", "slots")).alias("matches"))
+               .join(totals, "item_id").where(F.size(F.array_distinct("matches.window")) >= share * F.col("total")))
+
+    def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
+        judged = [best_copy(sorted(Match(m["at"], m["place"], m["window"], tuple(zip(m["asked"], m["slots"]))) for m in found), total)
+                  for found, total in zip(batch.column("matches").to_pylist(), batch.column("total").to_pylist())]
+        return pa.RecordBatch.from_pydict({
+            "doc_id": batch.column("doc_id"), "item_id": batch.column("item_id"), "total": batch.column("total"),
+            "found": pa.array([n for n, _ in judged], pa.int64()), "altered": pa.array([altered for _, altered in judged], pa.bool_())})
+
+    return (map_batches(matches.select("doc_id", "item_id", "total", "matches"), judge, "doc_id long, item_id long, total long, found long, altered boolean")
+            .withColumn("coverage", F.col("found") / F.col("total")).where(F.col("coverage") >= share)
             .select("doc_id", "item_id", "coverage", "altered"))
 
 
