@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +30,39 @@ _named = re.compile(r"""(?:^|\s)(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 _parts = re.compile(r"[A-Za-z]+").findall
 
 
+class Element(NamedTuple):
+    """An open element of a page."""
+
+    tag: str
+    path: str
+    dropped: bool
+    marks: tuple[int, ...]  # the marked elements that it is in, itself included
+    around: tuple[int, ...] | None  # the marked elements around its article or main element, if it is in one
+
+
+class Block(NamedTuple):
+    """A block of text and what its element says of it."""
+
+    path: str
+    text: str
+    marks: tuple[int, ...]
+    around: tuple[int, ...] | None
+
+
 def blocks(page: str) -> list[tuple[str, str]]:
     """The text blocks of a page outside dropped elements, each with the generalised path of its container.
 
     A path lists tags with the first class, digits removed, so pages made from one template share it.
+    Elements marked by class or id are dropped too, unless they wrap the article (see ``wrappers``).
     """
-    found: list[tuple[str, str]] = []
+    found: list[Block] = []
     text: list[str] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, dropped
+    stack: list[Element] = []
+    marked = 0
 
     def end_block() -> None:
         if joined := " ".join(html.unescape("".join(text)).split()):
-            found.append((stack[-1][1] if stack else "", joined))
+            found.append(Block(stack[-1].path, joined, stack[-1].marks, stack[-1].around) if stack else Block("", joined, (), None))
         text.clear()
 
     at = 0
@@ -48,7 +70,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
         at = match.end()
         tag = (match[2] or match[5] or "").lower()
         if not tag:
-            if not match[0].startswith(("<!", "<?")) and not (stack and stack[-1][2]):
+            if not match[0].startswith(("<!", "<?")) and not (stack and stack[-1].dropped):
                 text.append(match[0])
             continue
         closing, attributes = match[1] or match[4], match[3] or match[6] or ""
@@ -57,15 +79,15 @@ def blocks(page: str) -> list[tuple[str, str]]:
         if tag == "br":
             text.append(" ")
             continue
-        if not (stack and stack[-1][2]):
+        if not (stack and stack[-1].dropped):
             end_block()
         if closing:
             for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
+                if stack[k].tag == tag:
                     del stack[k:]
                     break
             continue
-        if stack and stack[-1][0] == "p":
+        if stack and stack[-1].tag == "p":
             stack.pop()  # a new block ends an open paragraph
         if tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(page, at)
@@ -73,14 +95,46 @@ def blocks(page: str) -> list[tuple[str, str]]:
         if tag in VOID or attributes.endswith("/") and tag not in CONTAINERS and tag not in DROPPED:
             continue
         names = {k.lower(): a or b or c for k, a, b, c in _named.findall(attributes)}
-        dropped = bool(stack and stack[-1][2]) or tag in DROPPED or tag not in ("html", "body", "article", "main") and any(
-            part.lower() in MARKS for name in names.values() for part in _parts(name))
-        if tag in CONTAINERS or tag in DROPPED or dropped:
+        parent = stack[-1] if stack else Element("", "", False, (), None)
+        dropped, marks, around = parent.dropped or tag in DROPPED, parent.marks, parent.around
+        if any(part.lower() in MARKS for name in names.values() for part in _parts(name)):
+            if tag not in ("html", "body", "article", "main"):
+                marked += 1
+                marks = (*marks, marked)
+        elif tag in ("article", "main") and around is None:
+            around = marks
+        if tag in CONTAINERS or dropped or marks:
             words = _parts(names.get("class", ""))
-            stack.append((tag, f"{stack[-1][1] if stack else ''}/{tag}{'.' + words[0].lower() if words else ''}", dropped))
-    if not (stack and stack[-1][2]):
+            stack.append(Element(tag, f"{parent.path}/{tag}{'.' + words[0].lower() if words else ''}", dropped, marks, around))
+    if not (stack and stack[-1].dropped):
         end_block()
-    return found
+    kept = wrappers(found)
+    return [(block.path, block.text) for block in found if kept.issuperset(block.marks)]
+
+
+def wrappers(found: list[Block]) -> set[int]:
+    """The marked elements that wrap the article, such as ``<div class="content has-sidebar">``.
+
+    They contain an article or main element, or most of the text: of the articles' if there are any, else of the page's.
+    Inner elements are judged first, so a list of marked comments holds no text of its own.
+    """
+    kept = {mark for block in found for mark in block.around or ()}
+    articles = any(block.around is not None for block in found)
+    inside: dict[int, list[int]] = {}
+    left = [len(block.text) if block.around is not None or not articles else 0 for block in found]
+    for k, block in enumerate(found):
+        for mark in block.marks:
+            inside.setdefault(mark, []).append(k)
+    total = sum(left)
+    for mark in sorted(inside.keys() - kept, reverse=True):
+        held = sum(left[k] for k in inside[mark])
+        if 2 * held > total:
+            kept.add(mark)
+            continue
+        total -= held
+        for k in inside[mark]:
+            left[k] = 0
+    return kept
 
 
 def container(path: str) -> str:
