@@ -8,7 +8,7 @@ from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estante.llm.tasks import join_small, map_batches, texts
@@ -24,7 +24,8 @@ social sponsor sponsored subscribe toolbar widget""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong
 sub sup time tt u var wbr""".split())
-CONTAINERS = frozenset("html body div section article main td table tbody tr ul ol dl blockquote center details figure".split())
+CONTAINERS = frozenset("html body h1 div section article main td table tbody tr ul ol dl blockquote center details figure".split())
+NEARLY_ALL = 0.9  # of a page's text
 _tokens = re.compile(r"""(?s)<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|[^<]+|<""")
 _named = re.compile(r"""(?:^|\s)(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _parts = re.compile(r"[A-Za-z]+").findall
@@ -147,20 +148,49 @@ def container(path: str) -> str:
     return path
 
 
-def container_scores(found: list[tuple[str, str]]) -> Counter:
-    """Characters of text by container."""
+def within(path: str, outer: str) -> bool:
+    return path == outer or path.startswith(outer + "/")
+
+
+def container_scores(found: list[tuple[str, str]]) -> tuple[str, Counter]:
+    """The best container of a page, and characters of text by container.
+
+    With article or main elements, the one with the most text is best. Without, every element around a block counts:
+    the innermost that holds nearly all text is best, widened until it holds the last h1 before that text too.
+    """
     scores: Counter = Counter()
+    if any(part.split(".")[0] in ("article", "main") for path, _ in found for part in path.split("/")):
+        for path, text in found:
+            scores[container(path)] += len(text)
+        return min(scores, key=lambda p: (-scores[p], p)), scores
     for path, text in found:
-        scores[container(path)] += len(text)
-    return scores
+        scores[path] += len(text)
+        while path:
+            path = path.rpartition("/")[0]
+            scores[path] += len(text)
+    best = min((p for p in scores if scores[p] >= NEARLY_ALL * scores[""]), key=lambda p: (-p.count("/"), p), default="")
+    first = next((k for k, (path, _) in enumerate(found) if within(path, best)), 0)
+    title = next((path for path, _ in reversed(found[:first]) if path.rpartition("/")[2].split(".")[0] == "h1"), best)
+    while not within(title, best):
+        best = best.rpartition("/")[0]
+    return best, scores
+
+
+def choose(best: str, scores: Counter, winners: list[str]) -> str:
+    """The container to read a page from: its best one if that wins on its host, else the winner with most of its text.
+
+    If the winners hold next to nothing of the page, it is made from a template of its own and its best container stands.
+    """
+    held = min((w for w in winners if w in scores), key=lambda w: (-scores[w], -w.count("/"), w), default=best)
+    return best if best in winners or scores[held] < (1 - NEARLY_ALL) * max(scores.values(), default=0) else held
 
 
-def main_texts(pages: DataFrame, broadcast_limit: int = 200_000) -> DataFrame:
+def main_texts(pages: DataFrame, broadcast_limit: int = 200_000, templates: int = 64) -> DataFrame:
     """page_id, url and text (the main text) of every row of ``pages``.
 
-    Each page gives its containers' shares of the text as votes; the votes are summed by
-    host, and every page is read again from its host's winning container. A page that
-    lacks it is read from its own best one. The winners are
+    Each page votes for its best container. On a host, those containers win that are best on half of the
+    pages that have them (or else the one with most votes), so each template keeps its own; the ``templates`` commonest are kept. Every page is
+    read again from a winner, or from its own best container if the winners hold next to none of its text. The winners are
     broadcast if there are at most ``broadcast_limit`` hosts, and joined otherwise.
 
     Reads page_id, url and html only. Null and empty pages have an empty text; pages without a
@@ -171,28 +201,33 @@ def main_texts(pages: DataFrame, broadcast_limit: int = 200_000) -> DataFrame:
                          F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1)), F.lit("")).alias("host"))
 
     def vote(batch: pa.RecordBatch) -> pa.RecordBatch:
+        held: Counter = Counter()
         votes: Counter = Counter()
         for host, page in zip(batch.column("host").to_pylist(), texts(batch, "html")):
-            scores = container_scores(blocks(page))
-            for path, score in scores.items():
-                votes[host, path] += score / scores.total()
-        return pa.RecordBatch.from_pydict({"host": pa.array([h for h, _ in votes], pa.string()), "path": pa.array([p for _, p in votes], pa.string()),
-                                           "share": pa.array(list(votes.values()), pa.float64())})
-
-    votes = map_batches(pages.select("host", "html"), vote, "host string, path string, share double").groupBy("host", "path").agg(F.round(F.sum("share"), 6).alias("share"))
-    winners = votes.groupBy("host").agg(F.min(F.struct(-F.col("share"), "path"))["path"].alias("winner"))
+            if found := blocks(page):
+                best, scores = container_scores(found)
+                held.update((host, path) for path in scores)
+                votes[host, best] += 1
+        return pa.RecordBatch.from_pydict({"host": pa.array([h for h, _ in held], pa.string()), "path": pa.array([p for _, p in held], pa.string()),
+                                           "held": pa.array(list(held.values()), pa.int64()), "votes": pa.array([votes[k] for k in held], pa.int64())})
+
+    votes = (map_batches(pages.select("host", "html"), vote, "host string, path string, held long, votes long")
+             .groupBy("host", "path").agg(F.sum("held").alias("held"), F.sum("votes").alias("votes")).where("votes > 0")
+             .withColumn("wins", F.col("votes") * 2 >= F.col("held")))
+    order = Window.partitionBy("host").orderBy(F.desc("wins"), F.desc("votes"), "path")
+    winners = (votes.withColumn("rank", F.row_number().over(order)).where((F.col("rank") <= templates) & (F.col("wins") | (F.col("rank") == 1)))
+               .groupBy("host").agg(F.collect_list("path").alias("winners")))
 
     def extract(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
-        for page, winner in zip(texts(batch, "html"), batch.column("winner").to_pylist()):
+        for page, winners in zip(texts(batch, "html"), batch.column("winners").to_pylist()):
             found = blocks(page)
-            scores = container_scores(found)
-            best = winner if winner in scores else min(scores, key=lambda p: (-scores[p], p), default="")
-            out.append(" ".join(text for path, text in found if path == best or path.startswith((best + "/", best + ".")) or container(path) == best))
+            best = choose(*container_scores(found), winners or [])
+            out.append(" ".join(text for path, text in found if within(path, best)))
         return pa.RecordBatch.from_pydict({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(out, pa.string())})
 
     known = join_small(pages, winners, "host", "left", broadcast_limit)
-    return map_batches(known.select("page_id", "url", "html", "winner"), extract, "page_id long, url string, text string")
+    return map_batches(known.select("page_id", "url", "html", "winners"), extract, "page_id long, url string, text string")
 
 
 def extract_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
