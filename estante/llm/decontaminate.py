@@ -145,7 +145,22 @@ def best_copy(matches: list[Match], total: int) -> tuple[int, bool]:
     return best
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, share: float = 0.5, broadcast_limit: int = 4_000_000) -> DataFrame:
+def longest_run(matches: list[Match]) -> int:
+    """The most windows that follow each other in both document and item, under one exchange of values."""
+    longest = length = 0
+    exchange: dict[int, int] = {}
+    last = (-1, -1)
+    for match in sorted(matches, key=lambda m: (m.at - m.place, m.at)):
+        follows = (match.at - 1, match.place - 1) == last
+        if not follows or any(exchange.get(asked, value) != value for asked, value in match.pairs):
+            length, exchange = 0, {}
+        exchange.update(match.pairs)
+        length, last = length + 1, (match.at, match.place)
+        longest = max(longest, length)
+    return longest
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, share: float = 0.5, passage: int = 50, broadcast_limit: int = 4_000_000) -> DataFrame:
     """doc_id, item_id, coverage and altered for every benchmark item that a document holds.
 
     Both sides become templates of typed placeholders, and their windows of
@@ -153,7 +168,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, share: floa
     the item must always stand for the same value of the document; windows that
     break the commonest such mapping don't count. A document may hold several copies with different values:
     each has its own mapping, and the fullest one is reported. An item is leaked if ``share`` of its
-    windows remain; ``altered`` tells that values were exchanged.
+    windows remain, or an unbroken passage of ``passage`` words; ``altered`` tells that values were exchanged.
 
     The benchmark's window hashes are broadcast to filter the documents' windows
     early, unless there are more than ``broadcast_limit``; then all windows are joined.
@@ -171,17 +186,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, share: floa
     totals = items.groupBy("item_id").agg(F.count_distinct("window").alias("total"))
     matches = (found.join(asked, "window").groupBy("doc_id", "item_id")
                .agg(F.collect_list(F.struct("at", "place", "window", "asked", "slots")).alias("matches"))
-               .join(totals, "item_id").where(F.size(F.array_distinct("matches.window")) >= share * F.col("total")))
+               .join(totals, "item_id").where((F.size(F.array_distinct("matches.window")) >= share * F.col("total")) | (F.size("matches") > passage - size)))
 
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
-        judged = [best_copy(sorted(Match(m["at"], m["place"], m["window"], tuple(zip(m["asked"], m["slots"]))) for m in found), total)
-                  for found, total in zip(batch.column("matches").to_pylist(), batch.column("total").to_pylist())]
+        matches = [sorted(Match(m["at"], m["place"], m["window"], tuple(zip(m["asked"], m["slots"]))) for m in found) for found in batch.column("matches").to_pylist()]
+        judged = [best_copy(found, total) for found, total in zip(matches, batch.column("total").to_pylist())]
         return pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"), "item_id": batch.column("item_id"), "total": batch.column("total"),
-            "found": pa.array([n for n, _ in judged], pa.int64()), "altered": pa.array([altered for _, altered in judged], pa.bool_())})
+            "found": pa.array([n for n, _ in judged], pa.int64()), "altered": pa.array([altered for _, altered in judged], pa.bool_()),
+            "run": pa.array([longest_run(found) for found in matches], pa.int64())})
 
-    return (map_batches(matches.select("doc_id", "item_id", "total", "matches"), judge, "doc_id long, item_id long, total long, found long, altered boolean")
-            .withColumn("coverage", F.col("found") / F.col("total")).where(F.col("coverage") >= share)
+    return (map_batches(matches.select("doc_id", "item_id", "total", "matches"), judge, "doc_id long, item_id long, total long, found long, altered boolean, run long")
+            .withColumn("coverage", F.col("found") / F.col("total")).where((F.col("coverage") >= share) | (F.col("run") > passage - size))
             .select("doc_id", "item_id", "coverage", "altered"))
 
 
