@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estante.sources.storage import ship_package
+from estante.sources.storage import dealt, ship_package
 
 BUCKET_US = 3_600_000_000  # sessions are found per hour of traffic
 MINUTE_US = 60_000_000
@@ -106,7 +106,7 @@ def token_bucket(events: DataFrame, key: str, order: list[str], rid: str, rps: f
     fields = [T.StructField("_k", events.schema[key].dataType), T.StructField("_rid", events.schema[rid].dataType)]
     fields += [T.StructField("fresh", T.BooleanType())] if extra else []
     fields += [T.StructField("allowed", T.BooleanType())]
-    labels = (keyed.repartition("_k", "_session")
+    labels = (dealt(keyed, "_k", "_session")
               .sortWithinPartitions("_k", "_session", "_us", *order[1:])
               .select("_k", "_rid", *extra, "_session", "_us")
               .mapInPandas(_bucket_replay(period_us, cap_us), T.StructType(fields)))

@@ -23,7 +23,7 @@ from estante.operators.slugs import assign_unique_slugs, move_slugs
 from estante.plans.identity import asset_paths
 from estante.sources.catalog import read_catalog
 from estante.sources.change_feed import ingest, typed_changes
-from estante.sources.storage import checkpointed, materialize, new_output_dir, ship_package, write_table
+from estante.sources.storage import checkpointed, dealt, materialize, new_output_dir, ship_package, write_table
 
 
 def judged_feed(cat) -> DataFrame:
@@ -433,7 +433,7 @@ def patch_books(cat) -> tuple[DataFrame, dict]:
         T.StructField("st_after", T.StringType()),
     ])
     replayed = checkpointed(
-        rows.repartition("id").sortWithinPartitions("id", "seq").mapInPandas(_replay_patches, schema))
+        dealt(rows, "id").sortWithinPartitions("id", "seq").mapInPandas(_replay_patches, schema))
     a_before = _author_parts(cat.authors, "_ab")
     a_after = _author_parts(cat.authors, "_aa")
     r = (replayed.join(a_before, replayed["auth_before"] == a_before["_ab_id"], "left")

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -59,6 +60,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows with equal ``keys`` in one partition, for a function that runs over whole partitions.
+
+    Spark drops a plain ``repartition(key)`` whose input it takes for partitioned
+    by that key already, as it may over a union; adaptive execution can then regroup the parts
+    of that input, for no operator above states that it needs them together. A computed key always keeps its shuffle.
+    """
+    return df.repartition(F.xxhash64(*keys))
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from estante.operators.ordered import claim_in_order
 from estante.operators.slugs import move_slugs
 from estante.plans import accounts, changes, duplicates
@@ -123,3 +125,12 @@ def test_whole_feed_has_one_outcome_per_change(spark, tmp_path):
     got = changes.apply_change_feed_job(spark, cat.root, str(tmp_path / "out")).collect()
     assert sorted((r.seq, r.outcome) for r in got) == [
         (1, "applied"), (2, "applied"), (3, "not_found"), (4, "applied"), (5, "invalid")]
+
+
+def test_inserted_books_get_slugs_that_no_book_has(spark, sf001, tmp_path):
+    changes.insert_books_job(spark, sf001, out=str(tmp_path / "out"))
+    books = spark.read.parquet(str(tmp_path / "out" / "books"))
+    stored = spark.read.parquet(f"{sf001}/books.parquet").agg(F.max("id")).first()[0]
+    new = books.where((F.col("id") > stored) & F.col("slug").isNotNull()).select("slug")
+    assert new.count() > 0
+    assert books.join(new.distinct(), "slug", "left_semi").groupBy("slug").count().where("count > 1").count() == 0

@@ -148,3 +148,14 @@ def test_ingest_reasons_in_spark(spark):
     df = spark.createDataFrame(rows, schemas.CHANGE_FEED)
     got = {r.seq: r.reason for r in with_reason(df).collect()}
     assert got == {1: None, 2: "empty", 3: "empty", 4: None, 5: "too_large", 6: None}
+
+
+@pytest.mark.parametrize("kept", ["true", "false"])
+def test_taken_slugs_stay_taken_however_spark_reads_unions(spark, kept):
+    spark.conf.set("spark.sql.unionOutputPartitioning", kept)
+    try:
+        bases = [f"b{i % 90}" for i in range(600)]
+        taken = [f"b{i}-{k}" for i in range(0, 90, 2) for k in (1, 3)]
+        assert run_slugs(spark, bases, taken) == slug_model(bases, taken)
+    finally:
+        spark.conf.unset("spark.sql.unionOutputPartitioning")
