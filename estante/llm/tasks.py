@@ -79,3 +79,13 @@ def window_hashes(tokens: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total += tokens[k:k + count] * _ORDER[k]
     return mixed(total)
+
+
+def finite(vector: str) -> F.Column:
+    """True for a vector without null, infinite or NaN entries; null for a null one."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
+def matrix(batch: pa.RecordBatch, column: str = "embedding") -> np.ndarray:
+    """The vectors of a batch, all of one length and without nulls, as rows of doubles."""
+    return batch.column(column).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(batch.num_rows, -1)
