@@ -126,6 +126,12 @@ def author_rules(last_name: F.Column) -> F.Column:
     return quality.text_rules(last_name, 200).isNotNull()
 
 
+def author_claims(slug: str) -> F.Column:
+    """What only one author may hold: the slug, and the pair of names."""
+    pair = F.concat(F.lit("pair:"), F.length("name").cast("string"), F.lit(":"), "name", "last_name")
+    return F.array_compact(F.array(F.concat(F.lit("slug:"), slug), pair))
+
+
 def insert_authors(cat) -> tuple[DataFrame, dict]:
     ch = changes_of(cat, "author", "insert").select(
         "seq", "received_at", "accepted", F.coalesce("name", F.lit("")).alias("name"),
@@ -169,17 +175,13 @@ def rename_authors(cat) -> tuple[DataFrame, dict]:
     A new name pair or slug conflicts with another author who holds it at that
     moment; one given up by an earlier rename is free.
     """
-    def claims(slug: str) -> F.Column:
-        pair = F.concat(F.lit("pair:"), F.length("name").cast("string"), F.lit(":"), "name", "last_name")
-        return F.array_compact(F.array(F.concat(F.lit("slug:"), slug), pair))
-
     ch = changes_of(cat, "author", "rename").select(
         "seq", F.col("target_id").alias("id"), "accepted",
         F.coalesce("name", F.lit("")).alias("name"), F.coalesce("last_name", F.lit("")).alias("last_name"))
     ch = ch.withColumn("new_slug", X.author_slug("last_name", "name"))
     valid = F.col("accepted") & ~author_rules(F.col("last_name"))
-    judged = claim_in_order(ch.select("seq", "id", F.when(valid, claims("new_slug")).alias("claims"), F.lit(None).alias("version")),
-                            cat.authors.select("id", claims("slug").alias("claims"), "version"))
+    judged = claim_in_order(ch.select("seq", "id", F.when(valid, author_claims("new_slug")).alias("claims"), F.lit(None).alias("version")),
+                            cat.authors.select("id", author_claims("slug").alias("claims"), "version"))
     ch = ch.join(judged.select("seq", F.col("outcome").alias("_state")), "seq").withColumn("_exists", F.col("_state") != "not_found")
     stored = cat.authors.select(F.col("id").alias("_aid"), F.col("slug").alias("_stored_slug"))
     w = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -497,77 +499,6 @@ def ingest_change_feed_job(spark: SparkSession, root: str, out: str | None = Non
     return judged.select("seq", "entity", "action", "accepted", "reason")
 
 
-# ---------------------------------------------------------------- whole feed
-
-class TableSet:
-    """Tables by name, as the change jobs read them (``cat.books`` and so on)."""
-
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
-        self.spark = spark
-        self.__dict__.update(tables)
-
-
-def feed_stages():
-    """The change jobs in the order the whole feed is applied: parents before children,
-    inserts before the changes that refer to them, deletes after every update."""
-    from estante.plans import accounts
-
-    return [
-        ("author", "insert", insert_authors), ("author", "rename", rename_authors),
-        ("publisher", "insert", insert_publishers), ("publisher", "rename", rename_publishers),
-        ("book", "insert", insert_books), ("book", "patch", patch_books), ("book", "delete", delete_books),
-        ("author", "delete", delete_authors), ("publisher", "delete", delete_publishers),
-        ("user", "register", accounts.register_users), ("token", "issue", accounts.record_tokens),
-        ("user", "activate", accounts.activate_users), ("token", "revoke", accounts.revoke_tokens),
-        ("permission", "grant", accounts.grant_permissions), ("user", "delete", accounts.cascade_delete_users),
-    ]
-
-
-def apply_change_feed_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Apply every change of the feed, stage by stage, each stage reading the tables the
-    previous one wrote. Returns one (seq, entity, action, outcome) for every change and
-    writes a manifest naming the folder of each final table.
-
-    A change that grants several codes is applied if one of them is; a change to a row that
-    an earlier change deleted is ``not_found``."""
-    from estante.sources import schemas
-
-    out = out or new_output_dir(spark, "apply_change_feed")
-    cat = read_catalog(spark, root)
-    names = ("books", "authors", "publishers", "users", "tokens", "permissions", "users_permissions")
-    tables = {n: getattr(cat, n) for n in names}
-    tables["change_feed"] = cat.change_feed
-    judged = judged_feed(cat)
-    locations = {n: f"{root}/{n}.parquet" for n in names}
-    outcomes = []
-    for i, (entity, action, job) in enumerate(feed_stages()):
-        current = TableSet(spark, tables)
-        current.__dict__["_judged"] = judged
-        result, new_tables = job(current)
-        outcome = F.col("outcome") if "outcome" in result.columns else F.lit("applied")
-        applied = F.max(F.when(outcome == "applied", outcome))
-        per_change = result.groupBy("seq").agg(F.coalesce(applied, F.min(outcome)).alias("outcome"))
-        kind = judged.where((F.col("entity") == entity) & (F.col("action") == action)).select("seq", "entity", "action", "target_id")
-        written = materialize(kind.join(per_change, "seq", "left").withColumn("outcome", F.coalesce("outcome", F.lit("invalid"))),
-                              f"{out}/outcomes/{entity}_{action}")
-        outcomes.append(written)
-        for name, df in new_tables.items():
-            path = f"{out}/stage{i:02d}_{entity}_{action}/{name}"
-            write_table(df.select(*schemas.TABLES[name].fieldNames()), path)
-            tables[name] = spark.read.schema(schemas.TABLES[name]).parquet(path)
-            locations[name] = path
-    spark.createDataFrame(sorted(locations.items()), "table_name string, path string").write.parquet(
-        f"{out}/manifest")
-    result = outcomes[0]
-    for o in outcomes[1:]:
-        result = result.unionByName(o)
-    deleted = (result.where((F.col("action") == "delete") & (F.col("outcome") == "applied"))
-               .groupBy("entity", "target_id").agg(F.min("seq").alias("deleted_at")))
-    late = (F.col("seq") > F.col("deleted_at")) & (F.col("outcome") != "invalid")
-    return result.join(deleted, ["entity", "target_id"], "left").select(
-        "seq", "entity", "action", F.when(late, "not_found").otherwise(F.col("outcome")).alias("outcome"))
-
-
 # Reference SQL (DuckDB) for the deletes, stated with window functions over the distinct changes.
 
 DELETE_BOOKS_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from estante.operators.ordered import claim_in_order
 from estante.operators.slugs import move_slugs
-from estante.plans import accounts, changes, duplicates
+from estante.plans import accounts, changes, duplicates, feed
 from estante.sources.catalog import read_catalog
 from tests.small_catalog import AUTHORS, BOOKS, PUBLISHERS, write_catalog
 
@@ -122,7 +122,7 @@ def test_whole_feed_has_one_outcome_per_change(spark, tmp_path):
         (4, "permission", "grant", None, {"user_id": 1, "codes": ["books:write", "x:y"]}),
         (5, "token", "revoke", None, {"user_id": "one"}),
     ], users=users)
-    got = changes.apply_change_feed_job(spark, cat.root, str(tmp_path / "out")).collect()
+    got = feed.apply_change_feed_job(spark, cat.root, str(tmp_path / "out")).collect()
     assert sorted((r.seq, r.outcome) for r in got) == [
         (1, "applied"), (2, "applied"), (3, "not_found"), (4, "applied"), (5, "invalid")]
 
