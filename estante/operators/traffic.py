@@ -60,14 +60,14 @@ def _session_starts(events: DataFrame, key: str, order: list[str], cap_us: int)
         "_prev_in", "_carry_prev", "_session_in", "_carry_start", "_start", "_bucket")
 
 
-def _bucket_replay(period_us: int, cap_us: int):
+def _bucket_replay(period_us: int, cap_us: int, with_state: bool):
     def replay(batches):
         cur_key, cur_session, credit, last = None, None, cap_us, None
         for pdf in batches:
             keys = pdf["_k"].to_numpy()
             sessions = pdf["_session"].to_numpy()
             times = pdf["_us"].to_numpy()
-            allowed = np.empty(len(pdf), dtype=bool)
+            allowed, credits = np.empty(len(pdf), dtype=bool), np.empty(len(pdf), dtype=np.int64)
             for i in range(len(pdf)):
                 if keys[i] != cur_key or sessions[i] != cur_session:
                     cur_key, cur_session, credit, last = keys[i], sessions[i], cap_us, times[i]
@@ -78,20 +78,24 @@ def _bucket_replay(period_us: int, cap_us: int):
                     allowed[i] = True
                 else:
                     allowed[i] = False
+                credits[i] = credit
             out = pdf.drop(columns=["_session", "_us"])
             out["allowed"] = allowed
+            if with_state:
+                out["at_us"], out["credit"] = times, credits
             yield out
     return replay
 
 
 def token_bucket(events: DataFrame, key: str, order: list[str], rid: str, rps: float = 8, burst: int = 16,
-                 idle_us: int | None = None) -> DataFrame:
+                 idle_us: int | None = None, with_state: bool = False) -> DataFrame:
     """(rid, key, allowed[, fresh]) for each event, by a per-``key`` token bucket.
 
     ``order`` is the event-time column then tie-breakers; ``rid`` is a unique
     event id. With ``idle_us`` the result also has ``fresh``: the key had no
     state at this event (its first event, or the first after a sweep at a whole
-    minute found it idle for more than ``idle_us``).
+    minute found it idle for more than ``idle_us``). ``with_state`` adds the event's time and
+    the credit left after it, both in microseconds.
     """
     ship_package(events.sparkSession)
     period_us = int(round(1_000_000 / rps))
@@ -106,10 +110,11 @@ def token_bucket(events: DataFrame, key: str, order: list[str], rid: str, rps: f
     fields = [T.StructField("_k", events.schema[key].dataType), T.StructField("_rid", events.schema[rid].dataType)]
     fields += [T.StructField("fresh", T.BooleanType())] if extra else []
     fields += [T.StructField("allowed", T.BooleanType())]
+    fields += [T.StructField("at_us", T.LongType()), T.StructField("credit", T.LongType())] if with_state else []
     labels = (dealt(keyed, "_k", "_session")
               .sortWithinPartitions("_k", "_session", "_us", *order[1:])
               .select("_k", "_rid", *extra, "_session", "_us")
-              .mapInPandas(_bucket_replay(period_us, cap_us), T.StructType(fields)))
+              .mapInPandas(_bucket_replay(period_us, cap_us, with_state), T.StructType(fields)))
     return labels.withColumnRenamed("_k", key).withColumnRenamed("_rid", rid)
 
 

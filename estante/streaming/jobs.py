@@ -14,7 +14,6 @@ store, without a watermark: none would be late enough never to drop a first copy
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from estante.operators import access, traffic
 from estante.sources import schemas
 from estante.sources.catalog import read_catalog, table_path
 from estante.sources.change_feed import NO_PAYLOAD, PAYLOAD_FIELDS, typed_changes, with_reason
-from estante.sources.storage import checkpointed, new_output_dir, ship_package, write_table
+from estante.sources.storage import checkpointed, new_output_dir, ship_package
 
 
 def stream_path(root: str, name: str) -> str:
@@ -133,30 +132,75 @@ def mark_late(requests: DataFrame, lateness_us: int) -> DataFrame:
             .drop("_us", "_logged", "_minute", "_before"))
 
 
+#: What one batch hands to the next: ``open`` requests whose label may still change, the ``bucket`` of clients
+#: that haven't refilled, and the ``newest`` times seen, which decide what is too late.
+LIMIT_STATE = "kind string, request_id long, client string, ts timestamp, logged_at timestamp, allowed boolean, credit long"
+
+
+def _spent(buckets: DataFrame, period_us: int, cap_us: int) -> DataFrame:
+    """Requests that leave a full bucket with the credit that each of ``buckets`` has at its time.
+
+    Credit is paid in whole periods, so the payments are set a little before that time and refill to the exact rest.
+    """
+    owed = F.lit(cap_us) - F.col("credit")
+    times = F.ceil(owed / F.lit(period_us))
+    at = F.timestamp_micros(F.unix_micros("ts") - (times * period_us - owed))
+    return (buckets.where(owed > 0).select(F.lit(None).cast("long").alias("request_id"), "client", at.alias("ts"), F.explode(F.sequence(F.lit(1), times.cast("int"))))
+            .drop("col"))
+
+
 def rate_limit_stream(spark: SparkSession, root: str, work: str | None = None, lateness_minutes: int = 10,
                       rps: float = 8, burst: int = 16, max_files: int | None = None) -> DataFrame:
-    """Token-bucket labels over the request log read as a stream.
-
-    The stream keeps one narrow row per request id in a table that grows with
-    the log; Spark's own checkpoint holds its offsets and the ids seen. A label
-    depends on requests that may still arrive out of order, so labels are
-    computed from the table with the batch token bucket, which splits busy
-    clients by refill session. Any sequence of runs thus gives the labels of one
-    uninterrupted run. Rows more than ``lateness_minutes`` behind are written aside.
+    """Token-bucket labels over the request log read as a stream, in the order of logged_at.
+
+    A request more than ``lateness_minutes`` behind the newest one logged before it is too late and written aside. So a label
+    is final once no request before it can still arrive. Each batch labels its own requests and the open ones of the last batch, starting
+    from the buckets as they stood; what it reads and keeps grows with the batch and the lateness, not with the log. Every batch writes
+    folders under its number, its state last: one replayed after a crash replaces its own output. Any sequence of runs
+    gives the labels of one uninterrupted run. Should a file come after files that were logged later, its requests are
+    judged without those already final.
     """
     from estante.functions import web
 
     work = work or new_output_dir(spark, "rate_limit_stream")
-    arrived = distinct_requests(read_stream(spark, root, "requests", max_files)).select(
-        "request_id", "ts", "logged_at", web.client_ip().alias("client"))
-    q = (arrived.writeStream.outputMode("append").format("parquet").option("path", f"{work}/requests")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    run(q)
-    kept = spark.read.schema(arrived.schema).parquet(f"{work}/requests")
-    marked = checkpointed(mark_late(kept, lateness_minutes * MINUTE_US))
-    write_table(marked.where("too_late").select("request_id", "client", "ts"), f"{work}/too_late/{uuid.uuid4().hex[:12]}")
-    return traffic.token_bucket(marked.where("NOT too_late"), "client", ["ts", "request_id"], "request_id", rps, burst).select(
-        "request_id", "client", "allowed")
+    period_us = int(round(1_000_000 / rps))
+    cap_us, lateness_us = burst * period_us, lateness_minutes * MINUTE_US
+
+    def label(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        state = session.read.schema(LIMIT_STATE).parquet(f"{work}/state/batch={number - 1}") if number else session.createDataFrame([], LIMIT_STATE)
+        columns = ["request_id", "client", "ts", "logged_at"]
+        marked = checkpointed(mark_late(batch.select(*columns).unionByName(state.where("kind = 'newest'").select(*columns)), lateness_us))
+        # Requests still to come are logged at ``last`` or later, and are judged against all that was logged before it.
+        last = marked.agg(F.max("logged_at")).scalar()
+        newest = marked.select("ts", "logged_at", (F.col("logged_at") < last).alias("earlier")).groupBy("earlier").agg(F.max("ts").alias("ts"), F.max("logged_at").alias("logged_at"))
+        newest = checkpointed(newest)
+        settled = newest.where("earlier").select(F.unix_micros("ts") - lateness_us).first()
+        final = F.col("at_us") < (settled[0] if settled else 0)
+
+        named = marked.where(F.col("request_id").isNotNull())
+        named.where("too_late").select("request_id", "client", "ts").write.mode("overwrite").parquet(f"{work}/too_late/batch={number}")
+        kept = named.where("NOT too_late").select("request_id", "client", "ts").union(state.where("kind = 'open'").select("request_id", "client", "ts"))
+        labelled = checkpointed(traffic.token_bucket(kept.union(_spent(state.where("kind = 'bucket'"), period_us, cap_us)),
+                                                     "client", ["ts", "request_id"], "request_id", rps, burst, with_state=True))
+        done = F.col("request_id").isNotNull()
+        labelled.where(done & final).select("request_id", "client", "allowed").write.mode("overwrite").parquet(f"{work}/labels/batch={number}")
+        at, nothing = F.timestamp_micros("at_us").alias("ts"), F.lit(None)
+        buckets = labelled.where(final & (F.col("at_us") > (settled[0] if settled else 0) - cap_us)).groupBy("client").agg(
+            F.max_by(F.struct("at_us", "credit"), F.struct("at_us", "request_id", -F.col("credit"))).alias("b")).select("client", "b.*")
+        (labelled.where(done & ~final).select(F.lit("open").alias("kind"), "request_id", "client", at, nothing.alias("logged_at"), "allowed", nothing.alias("credit"))
+         .union(buckets.select(F.lit("bucket"), nothing, "client", at, nothing, nothing, "credit"))
+         .union(newest.select(F.lit("newest"), nothing, nothing, "ts", "logged_at", nothing, nothing))
+         .select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in state.schema))
+         .write.mode("overwrite").parquet(f"{work}/state/batch={number}"))
+
+    arrived = distinct_requests(read_stream(spark, root, "requests", max_files)).select("request_id", web.client_ip().alias("client"), "ts", "logged_at")
+    run(arrived.writeStream.foreachBatch(label).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    numbered = LIMIT_STATE + ", batch int"
+    state = spark.read.schema(numbered).parquet(f"{work}/state")
+    newest = state.agg(F.max("batch")).first()[0]
+    labels = spark.read.schema("request_id long, client string, allowed boolean, batch int").parquet(f"{work}/labels").where(F.col("batch") <= newest)
+    return labels.drop("batch").union(state.where((F.col("batch") == newest) & (F.col("kind") == "open")).select("request_id", "client", "allowed"))
 
 
 def dedupe_requests_stream(spark: SparkSession, root: str, work: str | None = None,

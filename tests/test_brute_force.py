@@ -153,3 +153,19 @@ def test_document_metadata_strips_only_control_characters(spark, sf001):
     control = re.compile("[\x00-\x1f\x7f]")
     assert got and all(not control.search(r.title + r.author + r.publisher + r.comment) for r in got)
     assert all(r.comment.startswith(r.title + " by ") for r in got)
+
+
+def test_stream_rate_limit_in_many_runs_equals_one_run(spark, sf001, tmp_path):
+    log = spark.read.parquet(f"{sf001}/requests.parquet")
+    log = log.where("logged_at BETWEEN '2024-01-09' AND '2024-01-11'")
+    times = [r[0] for r in log.select("logged_at").orderBy("logged_at").collect()]
+    root, work = str(tmp_path / "live"), str(tmp_path / "work")
+    for part in range(4):  # cuts fall into bursts of the busy client
+        first, last = times[len(times) * part // 4], times[min(len(times) - 1, len(times) * (part + 1) // 4)]
+        log.where((F.col("logged_at") >= first) & (F.col("logged_at") < last)).coalesce(1).write.mode("append").parquet(f"{root}/requests.parquet")
+        limited = jobs.rate_limit_stream(spark, root, work, rps=0.01)
+    once = jobs.rate_limit_stream(spark, root, str(tmp_path / "once"), rps=0.01)
+    assert sorted(map(tuple, limited.collect())) == sorted(map(tuple, once.collect()))
+    assert 0 < limited.where("NOT allowed").count() < limited.count()
+    state = spark.read.parquet(f"{work}/state")
+    assert state.where("batch = 3 AND kind = 'bucket'").count() > 0 and state.where("batch = 3").count() < len(times) / 4
