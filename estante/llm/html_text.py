@@ -14,21 +14,25 @@ from pyspark.sql import functions as F
 from estante.llm.tasks import join_small, map_batches, texts
 
 #: Elements that never hold the article's text.
-DROPPED = frozenset("head nav header footer aside form script style noscript template iframe object svg canvas button select textarea dialog menu".split())
+DROPPED = frozenset("head nav header footer aside script style noscript template iframe object svg canvas button select textarea dialog menu".split())
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title noscript iframe".split())
 #: Words in a class or id that mark the same kinds of content.
 MARKS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header
 menu modal nav navbar navigation newsletter notice notices notification popup promo promoted recommended related reply replies share sharing sidebar
 social sponsor sponsored subscribe toolbar widget""".split())
+#: Inline elements are judged by these alone; their other marks style a word of the text.
+ADVERTS = frozenset("ad ads advert adverts advertisement banner promo promoted sponsor sponsored".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong
 sub sup time tt u var wbr""".split())
-CONTAINERS = frozenset("html body h1 div section article main td table tbody tr ul ol dl blockquote center details figure".split())
+CONTAINERS = frozenset("html body form h1 div section article main td table tbody tr ul ol dl blockquote center details figure".split())
 NEARLY_ALL = 0.9  # of a page's text
 _tokens = re.compile(r"""(?s)<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|[^<]+|<""")
 _named = re.compile(r"""(?:^|\s)(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _parts = re.compile(r"[A-Za-z]+").findall
+#: A class or id that names a list of reader comments or one of them, not one that says of a page that it has some.
+_readers = re.compile(r"(?:^|\s)(?:comments?|repl(?:y|ies)|disqus)(?:[-_]?(?:area|body|box|container|content|list|section|text|thread|wrapper|[0-9]+))*(?:\s|$)", re.I)
 
 
 class Element(NamedTuple):
@@ -39,6 +43,7 @@ class Element(NamedTuple):
     dropped: bool
     marks: tuple[int, ...]  # the marked elements that it is in, itself included
     around: tuple[int, ...] | None  # the marked elements around its article or main element, if it is in one
+    header: bool = False  # in the header of an article, of which only the title is kept
 
 
 class Block(NamedTuple):
@@ -50,16 +55,28 @@ class Block(NamedTuple):
     around: tuple[int, ...] | None
 
 
+def after_element(page: str, tag: str, at: int) -> int | None:
+    """Where the element ``tag`` whose content starts at ``at`` ends; None if it is never closed."""
+    depth = 1
+    for match in re.compile(f"<(/?){re.escape(tag)}(?=[\\s/>])[^>]*>", re.I).finditer(page, at):
+        depth += -1 if match[1] else 1
+        if not depth:
+            return match.end()
+    return None
+
+
 def blocks(page: str) -> list[tuple[str, str]]:
     """The text blocks of a page outside dropped elements, each with the generalised path of its container.
 
     A path lists tags with the first class, digits removed, so pages made from one template share it.
-    Elements marked by class or id are dropped too, unless they wrap the article (see ``wrappers``).
+    Forms and elements marked by class or id are dropped too, unless they wrap the article (see ``wrappers``).
+    Reader comments and inline adverts always go; of an article's own header the title stays.
     """
     found: list[Block] = []
     text: list[str] = []
     stack: list[Element] = []
     marked = 0
+    unclosed: set[str] = set()
 
     def end_block() -> None:
         if joined := " ".join(html.unescape("".join(text)).split()):
@@ -75,7 +92,14 @@ def blocks(page: str) -> list[tuple[str, str]]:
                 text.append(match[0])
             continue
         closing, attributes = match[1] or match[4], match[3] or match[6] or ""
+        names = {} if closing else {k.lower(): a or b or c for k, a, b, c in _named.findall(attributes)}
+        marks_of = {part.lower() for name in names.values() for part in _parts(name)}
         if tag in INLINE:
+            if marks_of & ADVERTS and tag not in VOID and tag not in unclosed:
+                end = after_element(page, tag, at)
+                if end is None:
+                    unclosed.add(tag)
+                at = end or at
             continue
         if tag == "br":
             text.append(" ")
@@ -95,10 +119,12 @@ def blocks(page: str) -> list[tuple[str, str]]:
             at = end.start() if end else len(page)
         if tag in VOID or attributes.endswith("/") and tag not in CONTAINERS and tag not in DROPPED:
             continue
-        names = {k.lower(): a or b or c for k, a, b, c in _named.findall(attributes)}
         parent = stack[-1] if stack else Element("", "", False, (), None)
-        dropped, marks, around = parent.dropped or tag in DROPPED, parent.marks, parent.around
-        if any(part.lower() in MARKS for name in names.values() for part in _parts(name)):
+        readers = tag not in ("html", "body", "main") and any(map(_readers.search, names.values()))
+        title = tag == "h1" and parent.header
+        header = tag == "header" and parent.around is not None and not parent.dropped or parent.header and tag not in DROPPED
+        dropped, marks, around = (parent.dropped or tag in DROPPED or readers) and not title, parent.marks, parent.around
+        if marks_of & MARKS or tag == "form":
             if tag not in ("html", "body", "article", "main"):
                 marked += 1
                 marks = (*marks, marked)
@@ -106,7 +132,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
             around = marks
         if tag in CONTAINERS or dropped or marks:
             words = _parts(names.get("class", ""))
-            stack.append(Element(tag, f"{parent.path}/{tag}{'.' + words[0].lower() if words else ''}", dropped, marks, around))
+            stack.append(Element(tag, f"{parent.path}/{tag}{'.' + words[0].lower() if words else ''}", dropped, marks, around, header))
     if not (stack and stack[-1].dropped):
         end_block()
     kept = wrappers(found)

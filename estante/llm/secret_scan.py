@@ -71,6 +71,13 @@ def bare(value: Column) -> Column:
     return F.regexp_replace(value, r"(?<![.=])[.=]+$", "")
 
 
+def ordered(spans: Column, *columns: str) -> Column:
+    """Spans by start, then by kind as listed, repeats last; ``columns`` are what they hold besides their place."""
+    rank = lambda s: F.array_position(F.array(*map(F.lit, [*KINDS, *WIDER, "repeat"])), s["kind"])
+    ranked = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), *(s[c].alias(c) for c in ("end", "kind", *columns)))))
+    return F.transform(ranked, lambda s: F.struct(*(s[c].alias(c) for c in ("kind", "start", "end", *columns))))
+
+
 def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", shared_by: int = 3) -> DataFrame:
     """doc_id, secrets and repeats (kind, start, end, value, repositories, owners, live) of every row of ``docs``.
 
@@ -83,11 +90,6 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     secrets; null repositories and owners count as none; rows with a null or repeated
     doc_id are returned each with its own secrets; an empty table gives an empty one.
     """
-    def ordered(spans: Column) -> Column:
-        rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS | WIDER)), s["kind"])
-        ranked = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), *(s[c].alias(c) for c in ("end", "kind", "value")))))
-        return F.transform(ranked, lambda s: F.struct(*(s[c].alias(c) for c in ("kind", "start", "end", "value"))))
-
     scanned = docs.select(F.col("doc_id").cast("long"), F.col(repository).cast("string").alias("repository"),
                           F.col(owner).cast("string").alias("owner"), F.coalesce("text", F.lit("")).alias("text"))
     # The row number is written with the spans, so it names the same row in every later step.
@@ -117,7 +119,7 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     # A repeat is a span only while it looks live: a word that many use is no secret.
     live = lambda value: F.coalesce(F.col("known")[value]["owners"] < shared_by, F.lit(False))
     repeated = F.when(F.col("known").isNotNull(), outside(placed(F.col("runs"), "repeat", live), F.col("spans"))).otherwise(F.array().cast(SPANS))
-    return (found.join(known, "row", "left").select("doc_id", "known", ordered(F.col("spans")).alias("spans"), repeated.alias("repeats"))
+    return (found.join(known, "row", "left").select("doc_id", "known", ordered(F.col("spans"), "value").alias("spans"), repeated.alias("repeats"))
             .select("doc_id", F.transform("spans", describe).alias("secrets"), F.transform("repeats", describe).alias("repeats")))
 
 
@@ -138,7 +140,7 @@ def scan_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each document counts as a repository of its source, its owner. The digest covers the kinds of ``KINDS`` alone.
     """
-    secrets = find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet")).select("doc_id", F.concat("secrets", "repeats").alias("secrets"))
+    secrets = find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet")).select("doc_id", ordered(F.concat("secrets", "repeats"), "live").alias("secrets"))
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("secrets", lambda s: s["kind"].isin(*KINDS))
     count = lambda test: F.size(F.filter("secrets", test)).cast("long")
