@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estante.functions import text as X
+from estante.operators.components import connected_components
 from estante.operators.relations import author_roles
 from estante.plans.changes import _finish
 from estante.sources.catalog import read_catalog
@@ -49,3 +50,34 @@ def merge_duplicates_job(spark: SparkSession, root: str, out: str | None = None)
     out = out or new_output_dir(spark, "merge_duplicates")
     merged, tables = merge_duplicates(read_catalog(spark, root))
     return _finish(spark, out, merged, tables)
+
+
+def isbn_key(isbn: str) -> F.Column:
+    """The twelve digits that name an edition, alike for ISBN-10 and ISBN-13; null unless the check digit is right."""
+    plain = F.upper(F.regexp_replace(isbn, r"(?U)[-\s]", ""))
+    digits = F.transform(F.split(plain, ""), lambda d: F.when(d == "X", 10).otherwise(d.try_cast("int")))
+
+    def weighted(weights: list[int]) -> F.Column:
+        parts = F.zip_with(F.slice(digits, 1, len(weights)), F.array(*map(F.lit, weights)), lambda d, w: d * w)
+        return F.aggregate(parts, F.lit(0), lambda total, part: total + part)
+
+    return (F.when(plain.rlike(r"^[0-9]{9}[0-9X]\z") & (weighted(list(range(10, 0, -1))) % 11 == 0), F.concat(F.lit("978"), F.substring(plain, 1, 9)))
+            .when(plain.rlike(r"^[0-9]{13}\z") & (weighted([1, 3] * 6 + [1]) % 10 == 0), F.substring(plain, 1, 12)))
+
+
+def duplicate_books(books: DataFrame) -> DataFrame:
+    """(id, first_id, copies) of books catalogued more than once: same first author and short title, or same ISBN, also through others.
+
+    Each shared key links its books to the lowest id, so a title with many copies gives as many links, not all pairs.
+    """
+    title = F.trim(F.regexp_replace(F.lower(X.fold("short_title")), r"(?U)\s+", " "))
+    keys = F.array_compact(F.array(F.when(title != "", F.concat_ws(":", F.lit("title"), F.col("auth_id"), title)), F.concat(F.lit("isbn:"), isbn_key("isbn"))))
+    keyed = checkpointed(books.select("id", F.explode(keys).alias("key")))
+    shared = keyed.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    groups = connected_components(keyed.join(shared, "key").select("a", F.col("id").alias("b")))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("copies"))
+    return groups.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("first_id"), "copies")
+
+
+def duplicate_books_query(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_books(read_catalog(spark, root).books)

@@ -114,8 +114,8 @@ def admission_decisions_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def book_demand(cat) -> DataFrame:
-    """(book_id, views, downloads, clients) of every book: page views, file downloads, and distinct clients of both.
+def book_uses(cat) -> DataFrame:
+    """id of a book, client and UTC day, with the client's page views and file downloads of it that day; several rows may add up.
 
     Requests are summed by what they name and by client before they meet the books, so a hot page is a few rows.
     """
@@ -127,13 +127,18 @@ def book_demand(cat) -> DataFrame:
     for route, ending in (("/v1/pdfs", ".pdf"), ("/v1/epubs", ".epub"), ("/v1/torrs", ".pdf.torrent")):
         stem = F.when((web.path_only("path") == route) & file.endswith(ending),
                       F.substr(file, F.lit(1), F.length(file) - len(ending))).otherwise(stem)
-    named = (got.select(web.client_ip().alias("client"), F.when(segment != "", slug).alias("slug"), stem.alias("filename"))
-             .groupBy("client", "slug", "filename").agg(F.count(F.lit(1)).alias("n")))
+    named = (got.select(web.client_ip().alias("client"), utc_day().alias("day"), F.when(segment != "", slug).alias("slug"), stem.alias("filename"))
+             .groupBy("client", "day", "slug", "filename").agg(F.count(F.lit(1)).alias("n")))
     views = cat.books.select("id", "slug").join(named.where("slug IS NOT NULL").drop("filename"), "slug").select(
-        "id", "client", F.col("n").alias("views"), F.lit(0).cast("long").alias("downloads"))
+        "id", "client", "day", F.col("n").alias("views"), F.lit(0).cast("long").alias("downloads"))
     downloads = cat.books.select("id", "filename").join(named.where("filename IS NOT NULL").drop("slug"), "filename").select(
-        "id", "client", F.lit(0).cast("long").alias("views"), F.col("n").alias("downloads"))
-    used = (views.unionByName(downloads).groupBy("id", "client").agg(F.sum("views").alias("views"), F.sum("downloads").alias("downloads"))
+        "id", "client", "day", F.lit(0).cast("long").alias("views"), F.col("n").alias("downloads"))
+    return views.unionByName(downloads)
+
+
+def book_demand(cat) -> DataFrame:
+    """(book_id, views, downloads, clients) of every book: page views, file downloads, and distinct clients of both."""
+    used = (book_uses(cat).groupBy("id", "client").agg(F.sum("views").alias("views"), F.sum("downloads").alias("downloads"))
             .groupBy("id").agg(F.sum("views").alias("views"), F.sum("downloads").alias("downloads"), F.count("client").alias("clients")))
     return cat.books.select("id").join(used, "id", "left").select(
         F.col("id").alias("book_id"), *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("views", "downloads", "clients")))
@@ -143,6 +148,47 @@ def book_demand_query(spark: SparkSession, root: str) -> DataFrame:
     return book_demand(read_catalog(spark, root))
 
 
+#: Books of one client and day that meet as many others in one task.
+BASKET_BLOCK = 200
+
+
+def related_books(cat, best: int = 10) -> DataFrame:
+    """(book_id, rank, related_id, together): for each book, those that the same clients used on the same days, most often first.
+
+    A client that uses many books in a day makes many pairs. Its books are dealt to blocks, and the pairs of two blocks
+    are made in one task, counted there first, so a crawler's day spreads over the cluster.
+    """
+    day = ["client", "day"]
+    used = book_uses(cat).select(*day, "id").distinct()
+    blocks = used.groupBy(*day).agg(F.ceil(F.count("*") / BASKET_BLOCK).alias("blocks")).where("blocks > 0")
+    lists = (used.join(blocks, day).groupBy(*day, F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(F.collect_list("id").alias("books")))
+    other = lists.select(*day, F.col("block").alias("other_block"), F.col("books").alias("others"))
+    cells = lists.join(other, day).repartition(F.xxhash64(*day, "block", "other_block"))
+    pairs = (cells.select(F.explode("books").alias("book_id"), "others").select("book_id", F.explode("others").alias("related_id"))
+             .where("book_id <> related_id").groupBy("book_id", "related_id").agg(F.count("*").alias("together")))
+    rank = F.row_number().over(Window.partitionBy("book_id").orderBy(F.desc("together"), "related_id"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= best).select("book_id", "rank", "related_id", "together")
+
+
+def related_books_query(spark: SparkSession, root: str) -> DataFrame:
+    return related_books(read_catalog(spark, root))
+
+
+def clients_by_period_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """(first_day, last_day, clients): distinct clients of every period of days, estimated from one small sketch a day.
+
+    The sketches are written as a table; a period merges those of its days, so the log is read once. Their standard error is 0.8 %.
+    """
+    out = out or new_output_dir(spark, "clients_by_period")
+    daily = read_catalog(spark, root).requests.groupBy(utc_day().alias("day")).agg(F.hll_sketch_agg(web.client_ip(), 14).alias("clients"))
+    daily = materialize(daily, f"{out}/daily_clients")
+    days = daily.agg(F.sort_array(F.collect_list("day"))).scalar()  # one date a day of the log
+    periods = daily.withColumn("first_day", F.explode(days)).where("first_day <= day")
+    so_far = Window.partitionBy("first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = F.hll_sketch_estimate(F.hll_union_agg("clients").over(so_far)).cast("double")
+    return periods.select("first_day", F.col("day").alias("last_day"), merged.alias("clients"))
+
+
 LIST_SORTS = ("id", "title", "year", "tags", "created_at")
 MAX_PAGE = 10_000_000
 MAX_PAGE_SIZE = 100
