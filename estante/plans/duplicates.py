@@ -1,4 +1,4 @@
-"""Merging of authors and publishers that the store's unique keys would refuse."""
+"""Merging of authors, publishers and tags that are the same, and books catalogued more than once."""
 
 from __future__ import annotations
 
@@ -52,6 +52,32 @@ def merge_duplicates_job(spark: SparkSession, root: str, out: str | None = None)
     return _finish(spark, out, merged, tables)
 
 
+def unify_tags(books: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give tags that differ only in case, accents, invisible characters or outer blanks one spelling.
+
+    The spelling that most books carry stays (on a tie the lowest by code point). Returns (tag, kept_tag, books) for each
+    other spelling, with the books that carried it, and the new books. There a tag stands once, at its first
+    place; null elements stay.
+    """
+    key = F.regexp_replace(F.lower(X.fold(F.regexp_replace("tag", r"\p{Cf}", ""))), r"(?U)^\s+|\s+\z", "")
+    carried = books.select("id", F.explode(F.array_distinct("tags")).alias("tag")).where("tag IS NOT NULL")
+    spellings = checkpointed(carried.groupBy("tag").agg(F.count("*").alias("books")).withColumn("key", key))
+    kept = spellings.groupBy("key").agg(F.min(F.struct(-F.col("books"), "tag"))["tag"].alias("kept_tag"))
+    replaced = checkpointed(spellings.join(kept, "key").where("tag <> kept_tag").select("tag", "kept_tag", "books"))
+
+    spelt = carried.join(replaced, "tag").groupBy("id").agg(F.map_from_entries(F.collect_set(F.struct("tag", "kept_tag"))).alias("_spelt"))
+    tags = F.coalesce(F.transform("tags", lambda t: F.when(t.isNotNull(), F.coalesce(F.col("_spelt")[t], t))), "tags")
+    new = books.join(spelt, "id", "left").withColumn("tags", tags)
+    once = F.filter("tags", lambda t, i: t.isNull() | (F.array_position("tags", t) == i + 1))
+    return replaced, new.withColumn("tags", once).select(*books.columns)
+
+
+def unify_tags_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the books with unified tags, and report every spelling replaced."""
+    replaced, books = unify_tags(read_catalog(spark, root).books)
+    return _finish(spark, out or new_output_dir(spark, "unify_tags"), replaced, {"books": books})
+
+
 def isbn_key(isbn: str) -> F.Column:
     """The twelve digits that name an edition, alike for ISBN-10 and ISBN-13; null unless the check digit is right."""
     plain = F.upper(F.regexp_replace(isbn, r"(?U)[-\s]", ""))

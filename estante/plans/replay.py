@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estante.functions import web
 from estante.operators.paging import number_rows
 from estante.plans.catalog import filtered_books
-from estante.plans.search import lexemes_column, spanish_stem
-from estante.plans.traffic import parse_list_requests
+from estante.plans.search import lexemes_column, spanish_stem, title_lexemes
+from estante.plans.traffic import clean_requests, parse_list_requests
 from estante.sources.catalog import read_catalog
 from estante.sources.storage import checkpointed, ship_package
 
@@ -101,3 +102,39 @@ def replay_totals(cat) -> DataFrame:
 
 def replay_list_requests_query(spark: SparkSession, root: str) -> DataFrame:
     return replay_totals(read_catalog(spark, root))
+
+
+def books_with_all(searches: DataFrame, books: DataFrame) -> DataFrame:
+    """query and books: how many ``books`` (id, lexemes) hold every lexeme of each of the ``searches`` (query, lexemes).
+
+    A search for one lexeme reads its count. Any other one meets only the books that hold its rarest lexeme.
+    """
+    held = books.select(F.explode("lexemes").alias("lexeme"), F.col("lexemes").alias("_title"))
+    counts = checkpointed(held.groupBy("lexeme").agg(F.count("*").alias("n")))
+    asked = searches.select("query", "lexemes", F.explode("lexemes").alias("lexeme")).join(counts, "lexeme", "left")
+    rarest = checkpointed(asked.groupBy("query", "lexemes").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "lexeme")).alias("least"))
+                          .select("query", "lexemes", "least.*").where("n > 0"))
+    several = (rarest.where(F.size("lexemes") > 1).join(held, "lexeme").where(F.size(F.array_except("lexemes", "_title")) == 0)
+               .groupBy("query").agg(F.count("*").alias("books")))
+    return rarest.where(F.size("lexemes") == 1).select("query", F.col("n").alias("books")).unionByName(several)
+
+
+def search_demand(cat) -> DataFrame:
+    """(query, requests, clients, books): what readers search titles for, how often, and how many books answer.
+
+    Titles with the same lexemes are one query, named by them; searches without any lexeme (stop words only) are the query ''.
+    """
+    searches = parse_list_requests(cat).where("valid AND title <> ''").select("request_id", "title")
+    clients = clean_requests(cat).select("request_id", web.client_ip().alias("client"))
+    asked = checkpointed(searches.join(clients, "request_id").groupBy("title", "client").agg(F.count("*").alias("n")))
+    lexemes = checkpointed(title_lexemes(asked.select(F.col("title").alias("id"), "title").distinct()).withColumnRenamed("id", "title"))
+    named = asked.join(lexemes, "title", "left").withColumn("query", F.coalesce(F.array_join("lexemes", " "), F.lit("")))
+    # Counted by client first, so a query that most readers send is no hot group.
+    demand = (named.groupBy("query", "client").agg(F.sum("n").alias("n"))
+              .groupBy("query").agg(F.sum("n").alias("requests"), F.count("*").alias("clients")))
+    found = books_with_all(lexemes.select(F.array_join("lexemes", " ").alias("query"), "lexemes").distinct(), title_lexemes(filtered_books(cat)))
+    return demand.join(found, "query", "left").select("query", "requests", "clients", F.coalesce("books", F.lit(0)).cast("long").alias("books"))
+
+
+def search_demand_query(spark: SparkSession, root: str) -> DataFrame:
+    return search_demand(read_catalog(spark, root))
