@@ -2,9 +2,9 @@
 
 A page is a top-k: Spark keeps the best ``page * page_size`` rows per task and
 merges them (``TakeOrderedAndProject``), so a shallow page never sorts the
-whole table. Deep pages and whole-table numbering use :func:`number_rows`,
-which sorts by range partitions and numbers rows from per-partition counts,
-so no step ever moves every row into one task. The total travels as a scalar
+whole table. Deep pages sort only the range of the order that holds them (:func:`rows_between`).
+Whole-table numbering uses :func:`number_rows`, which sorts by range partitions and
+numbers rows from per-partition counts, so no step ever moves every row into one task. The total travels as a scalar
 subquery, computed once with partial aggregation.
 """
 
@@ -19,8 +19,8 @@ MAX_PAGE = 10_000_000
 MAX_PAGE_SIZE = 100
 DEFAULT_PAGE_SIZE = 20
 
-# Above this many rows before the end of the page, the page is cut from a full
-# numbering instead of a top-k held by one task.
+# Above this many rows before the end of the page, the page is cut from its range
+# of the order instead of a top-k held by one task.
 TOP_K_ROWS = 50_000
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
@@ -64,6 +64,13 @@ def total(df: DataFrame) -> Column:
     return df.select(F.count(F.lit(1))).scalar()
 
 
+def _parts(rows: DataFrame) -> DataFrame:
+    """_part, its number of rows and the number of rows in all earlier parts; one row per partition, which bounds the window."""
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.select("_part", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+
+
 def number_rows(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
     """Number all rows 1..n in ``order`` without a single-partition step.
 
@@ -75,21 +82,29 @@ def number_rows(df: DataFrame, order: list[Column], position: str = "position")
 
     ranked = checkpointed(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     ranked = ranked.withColumn("_part", F.shiftright("_mid", _PART_BITS))
-    counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the window below sees at most that many rows.
-    offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"),
-    )
     mask = (1 << _PART_BITS) - 1
     return (
-        ranked.join(F.broadcast(offsets), "_part")
+        ranked.join(F.broadcast(_parts(ranked)), "_part")
         .withColumn(position, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(mask)) + 1)
-        .drop("_part", "_mid", "_off")
+        .drop("_part", "_mid", "_off", "_n")
     )
 
 
+def rows_between(df: DataFrame, order: list[Column], first: int, last: int, position: str = "position") -> DataFrame:
+    """Rows ``first`` to ``last`` (from 1) of ``df`` in ``order``, with their ``position``.
+
+    The rows are dealt to ranges of the order and counted there. Only the ranges that hold a wanted
+    row are sorted. ``order`` must be unique, so that no range can be much larger than the others.
+    """
+    from estante.sources.storage import checkpointed
+
+    dealt = checkpointed(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    wanted = _parts(dealt).where((F.col("_off") < last) & (F.col("_off") + F.col("_n") >= first))
+    rank = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (dealt.join(F.broadcast(wanted), "_part").withColumn(position, F.col("_off") + rank)
+            .where(F.col(position).between(first, last)).drop("_part", "_off", "_n"))
+
+
 def take_page(df: DataFrame, order: list[Column], page: int, page_size: int,
               position: str = "position", total_col: str | None = "total_records") -> DataFrame:
     """Rows ``(page-1)*page_size+1 .. page*page_size`` of ``df`` in ``order``.
@@ -105,7 +120,7 @@ def take_page(df: DataFrame, order: list[Column], page: int, page_size: int,
         rows = head.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("long"))
         rows = rows.filter(F.col(position) >= first)
     else:
-        rows = number_rows(df, order, position).filter(F.col(position).between(first, last))
+        rows = rows_between(df, order, first, last, position)
     if total_col:
         rows = rows.withColumn(total_col, total(df))
     return rows

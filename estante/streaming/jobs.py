@@ -14,6 +14,7 @@ store, without a watermark: none would be late enough never to drop a first copy
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from estante.operators import access, traffic
 from estante.sources import schemas
 from estante.sources.catalog import read_catalog, table_path
 from estante.sources.change_feed import NO_PAYLOAD, PAYLOAD_FIELDS, typed_changes, with_reason
-from estante.sources.storage import checkpointed, new_output_dir, ship_package
+from estante.sources.storage import checkpointed, new_output_dir, ship_package, write_table
 
 
 def stream_path(root: str, name: str) -> str:
@@ -51,23 +52,33 @@ def run(query) -> None:
         raise query.exception()
 
 
+def published_totals(spark: SparkSession, work: str) -> DataFrame:
+    """The request counters as of the last batch that :func:`running_metrics_stream` finished; can be read while it runs."""
+    last = spark.read.schema("batch long, path string").parquet(f"{work}/published").orderBy(F.desc("batch"), "path").first()
+    return traffic.counters_from_status_totals(spark.read.schema("status int, n long, d long").parquet(last["path"]))
+
+
 def running_metrics_stream(spark: SparkSession, root: str, work: str | None = None,
                            max_files: int | None = None) -> DataFrame:
-    """Running request counters: per-status totals in complete mode, rewritten each micro-batch."""
+    """Running request counters, published whole after each micro-batch.
+
+    Every batch writes its totals (a row per status) to a new folder, then adds one row that names it. A
+    reader follows the newest such row, so neither a batch under way nor a crash ever hides or mixes totals.
+    """
     work = work or new_output_dir(spark, "running_metrics")
-    totals_path = f"{work}/totals"
     reqs = distinct_requests(read_stream(spark, root, "requests", max_files))
     by_status = reqs.groupBy("status").agg(F.count(F.lit(1)).alias("n"), F.sum("duration_us").alias("d"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole table each time: overwriting is idempotent.
-        batch.write.mode("overwrite").parquet(totals_path)
+        path = f"{work}/totals/{batch_id}-{uuid.uuid4().hex[:12]}"  # a repeated batch gets its own folder
+        write_table(batch, path)
+        pointer = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(path).alias("path"))
+        pointer.coalesce(1).write.mode("append").parquet(f"{work}/published")
 
     q = (by_status.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     run(q)
-    totals = spark.read.schema("status int, n long, d long").parquet(totals_path)
-    return traffic.counters_from_status_totals(totals)
+    return published_totals(spark, work)
 
 
 def authorize_stream(spark: SparkSession, root: str, work: str | None = None,

@@ -159,3 +159,14 @@ def test_taken_slugs_stay_taken_however_spark_reads_unions(spark, kept):
         assert run_slugs(spark, bases, taken) == slug_model(bases, taken)
     finally:
         spark.conf.unset("spark.sql.unionOutputPartitioning")
+
+
+def test_rows_between_are_those_of_the_whole_order(spark):
+    rnd = random.Random(12)
+    values = [(i, rnd.choice([None, *range(20)])) for i in range(3000)]
+    order = [F.col("k").desc_nulls_first(), F.col("id").asc()]
+    df = spark.createDataFrame(values, "id long, k int").repartition(7)
+    plain = sorted(values, key=lambda v: (v[1] is not None, -(v[1] or 0), v[0]))
+    for first, last in ((1, 20), (1490, 1620), (2990, 3010), (4000, 4020)):
+        got = paging.rows_between(df, order, first, last).collect()
+        assert sorted((r.position, r.id) for r in got) == [(k, v[0]) for k, v in enumerate(plain, 1) if first <= k <= last]
