@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+from estante.operators.together import most_together
 from estante.plans import duplicates, traffic
 from estante.sources.catalog import read_catalog
 from tests.small_catalog import write_catalog
@@ -52,3 +53,16 @@ def test_duplicate_books(spark):
              book(6, 3, "", "0-306-40615-3"), book(7, 3, " ", "abc"), book(8, 3, "y", "080442957X"), book(9, 4, "z", "0-8044-2957-x"), book(10, 5, "alone", "979-0-306-40615-7")]
     found = duplicates.duplicate_books(read_catalog(spark, write_catalog(spark, {"books": books})).books)
     assert sorted(map(tuple, found.collect())) == [(1, 1, 2), (2, 1, 2), (3, 3, 3), (4, 3, 3), (5, 3, 3), (8, 8, 2), (9, 8, 2)]
+
+
+def test_a_large_basket_needs_no_table_of_pairs(spark):
+    members = spark.createDataFrame([(list(range(3000)),), ([7, 2000, 2999],), ([5],)], "members array<long>")
+    best = most_together(members, 3)
+    found = {}
+    for key, rank, other, together in best.collect():
+        found[key, rank] = other, together
+    assert len(found) == 9000
+    assert [found[7, r] for r in (1, 2, 3)] == [(2000, 2), (2999, 2), (0, 1)]
+    assert [found[1, r] for r in (1, 2, 3)] == [(0, 1), (2, 1), (3, 1)]
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and plan.index("FlatMapGroupsInArrow") < plan.index("Exchange")  # only the baskets are shuffled
