@@ -96,3 +96,9 @@ def test_streams_survive_a_restart_and_match_batch(spark, sf001):
     batch = traffic.authorize_requests_query(spark, sf001)
     assert decided.count() == batch.count()
     assert decided.exceptAll(batch).count() == 0
+
+
+def test_requests_without_a_user_are_joined_once(spark, sf001):
+    """A second join by user would bring all requests without one into one task."""
+    plan = traffic.authorize_requests_query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "required_permission" in line]
