@@ -69,21 +69,23 @@ def combo_conditions(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 def replay_totals(cat) -> DataFrame:
     """(request_id, page, page_size, total_records, last_page, page_has_rows) per valid logged listing."""
     ship_package(cat.spark)
-    reqs = checkpointed(parse_list_requests(cat).where("valid"))
+    # Filtered after the checkpoint: a filter moves below the columns it reads, and would parse each query string again for each of them.
+    reqs = checkpointed(parse_list_requests(cat)).where("valid")
     combos, conds = combo_conditions(reqs)
     combos, conds = checkpointed(combos), checkpointed(conds)
     held = checkpointed(book_conditions(cat))
-    freq = held.groupBy("cond").agg(F.count(F.lit(1)).alias("_n"))
+    freq = held.groupBy("cond").agg(F.count("book_id").alias("_n"))
     ranked = conds.join(freq, "cond", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     need = ranked.groupBy("combo").agg(
         F.count(F.lit(1)).alias("_k"), F.min("_n").alias("_min_n"),
         F.min_by("cond", F.struct("_n", "cond")).alias("_drive"))
-    # Candidates: books holding the rarest condition of each combination.
-    cands = need.where(F.col("_min_n") > 0).join(held.withColumnRenamed("cond", "_drive"), "_drive")
+    # One condition alone is met by as many books as hold it. Candidates of the others: books holding the rarest condition.
+    alone = need.where("_k = 1").select("combo", F.col("_min_n").alias("_total"))
+    cands = need.where("_k > 1 AND _min_n > 0").join(held.withColumnRenamed("cond", "_drive"), "_drive")
     hits = (cands.select("combo", "book_id", "_k")
             .join(conds, "combo").join(held, ["book_id", "cond"], "left_semi")
             .groupBy("combo", "book_id", "_k").agg(F.count(F.lit(1)).alias("_got"))
-            .where(F.col("_got") == F.col("_k")).groupBy("combo").agg(F.count(F.lit(1)).alias("_total")))
+            .where(F.col("_got") == F.col("_k")).groupBy("combo").agg(F.count(F.lit(1)).alias("_total")).unionByName(alone))
     listed = filtered_books(cat).select(F.count(F.lit(1))).scalar()
     per_combo = (combos.join(need.select("combo", F.lit(True).alias("_conds")), "combo", "left")
                  .join(hits, "combo", "left")
