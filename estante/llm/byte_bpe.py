@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estante.llm.merging import PLACES, merge_pairs
-from estante.llm.tasks import Memo, map_batches, texts
+from estante.llm.tasks import TEXT_ROWS, Memo, map_batches, texts
 from estante.sources.storage import ship_package
 
 #: How the public rank files split a text before merging.
@@ -148,7 +148,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, chunk: int = 1 << 16, overlap
     # A text and its ids are one cell each, so gathering the pieces of a text is bounded by a cell.
     gathered = parts.groupBy(*ROW, "whole").agg(F.sort_array(F.collect_list(F.struct("start", "piece")))["piece"].alias("pieces"))
     repeated = gathered.select("doc_id", "whole", "pieces", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return map_batches(docs.where(~is_long), encoded, out).unionByName(map_batches(repeated, joined, out))
+    return map_batches(docs.where(~is_long), encoded, out, TEXT_ROWS).unionByName(map_batches(repeated, joined, out))
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:

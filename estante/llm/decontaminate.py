@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estante.llm.tasks import Memo, map_batches, texts, window_hashes
+from estante.llm.tasks import TEXT_ROWS, Memo, map_batches, texts, window_hashes
 from estante.sources.storage import checkpointed
 
 #: Words that name a unit when they follow a number.
@@ -99,7 +99,7 @@ def windows(docs: DataFrame, key: str, size: int, wanted=None) -> DataFrame:
             key: batch.column(key).take(pa.array(rows, pa.int64())), "window": pa.array(np.array(hashes, np.uint64).view(np.int64)),
             "at": pa.array(places, pa.int64()), "slots": pa.array(slots, pa.list_(pa.int64()))})
 
-    return map_batches(docs.select(F.col(key).cast("long"), "text"), cut, f"{key} long, window long, at long, slots array<long>").distinct()
+    return map_batches(docs.select(F.col(key).cast("long"), "text"), cut, f"{key} long, window long, at long, slots array<long>", TEXT_ROWS).distinct()
 
 
 def agreement(votes: list[Match], others: list[Match] = ()) -> tuple[int, bool]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estante.llm.tasks import join_small, map_batches, texts
+from estante.llm.tasks import TEXT_ROWS, join_small, map_batches, texts
 from estante.sources.storage import checkpointed
 
 GRAMS = 1 << 16  # places that byte trigrams are hashed to
@@ -81,7 +81,7 @@ def identify(docs: DataFrame, declared: str = "lang", host: str = "source", samp
                                           ["doc_id", "lang", "host", "scores", "known"])
 
     names = F.array(*map(F.lit, languages))
-    scored = checkpointed(map_batches(docs, score, "doc_id long, lang string, host string, scores array<double>, known boolean")
+    scored = checkpointed(map_batches(docs, score, "doc_id long, lang string, host string, scores array<double>, known boolean", TEXT_ROWS)
                           .withColumn("guess", F.when(F.col("known"), F.array_max(F.arrays_zip(F.col("scores").alias("s"), names.alias("l")))["l"]))
                           .withColumn("suffix", F.regexp_extract("host", r"\.([A-Za-z]+)$", 1)))
 

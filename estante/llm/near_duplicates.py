@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estante.llm.tasks import map_batches, mixed, texts, window_hashes, word_hashes
+from estante.llm.tasks import TEXT_ROWS, map_batches, mixed, texts, window_hashes, word_hashes
 from estante.operators.components import connected_components
 from estante.sources.storage import checkpointed, ship_package
 
@@ -153,7 +153,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
             "doc_id": batch.column("doc_id"), "n_shingles": pa.array(counts, pa.int64()),
             "whole": pa.array(wholes, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64()))})
 
-    described = checkpointed(map_batches(docs, describe, "doc_id long, n_shingles long, whole binary, keys array<long>"))
+    described = checkpointed(map_batches(docs, describe, "doc_id long, n_shingles long, whole binary, keys array<long>", TEXT_ROWS))
     alike = described.where("whole IS NOT NULL AND doc_id IS NOT NULL")
     copies = alike.groupBy("whole").agg(F.min("doc_id").alias("first"))
     first = alike.join(copies.select(F.col("first").alias("doc_id"), "whole"), ["doc_id", "whole"], "left_semi")

@@ -13,14 +13,21 @@ from pyspark.sql import functions as F
 from estante.sources.storage import checkpointed, ship_package
 
 
-def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``fn`` to every Arrow batch of ``df``; Spark keeps the partitioning and streams the batches."""
+#: Long texts that a function turns into Python objects at a time.
+TEXT_ROWS = 1000
+
+
+def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, rows: int = 1 << 20) -> DataFrame:
+    """Apply ``fn`` to every Arrow batch of ``df``; Spark keeps the partitioning and streams the batches.
+
+    ``fn`` gets at most ``rows`` rows at a time: fewer of them keep the Python objects small that it makes of long texts.
+    """
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield fn(batch)
+            for start in range(0, batch.num_rows, rows):
+                yield fn(batch.slice(start, rows))
 
     return df.mapInArrow(run, schema)
 
