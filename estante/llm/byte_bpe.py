@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,12 +56,6 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
 
 
-@lru_cache(maxsize=1)
-def byte_codec(rank_file: bytes) -> ByteCodec:
-    """One codec for each Python worker, so that its memo serves all tasks that the worker runs."""
-    return ByteCodec(read_ranks(rank_file))
-
-
 def encode_texts(docs: DataFrame, ranks_path: str, chunk: int = 1 << 16, overlap: int = 1 << 10) -> DataFrame:
     """doc_id, n_tokens, ids (packed little-endian 32-bit) and decoded (bytes) of every row of ``docs``.
 
@@ -79,8 +72,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, chunk: int = 1 << 16, overlap
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
+    # Each task makes its own codec. Workers outlive their tasks, and would keep a shared one through all later stages.
+    held = Memo(lambda _: ByteCodec(read_ranks(ranks.value)))
+
     def codec() -> ByteCodec:
-        return byte_codec(ranks.value)
+        return held["codec"]
 
     def result(doc_ids: pa.Array, ids: list[bytes]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({

@@ -72,7 +72,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) ->
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, shingles = None, None
-        for batch in batches:
+        for batch in (whole.slice(start, TEXT_ROWS) for whole in batches for start in range(0, whole.num_rows, TEXT_ROWS)):
             keep = []
             for a, text_a, text_b in zip(batch.column("a").to_pylist(), texts(batch, "text_a"), texts(batch, "text_b")):
                 if a != known:

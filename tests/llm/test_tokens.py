@@ -1,9 +1,11 @@
 """Token counts and ids equal the public libraries' on whole texts, odd ones included."""
 
+import gc
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -53,3 +55,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(docs, odd_texts, cut):
 def test_empty_tables(docs):
     assert count_tokens(docs.limit(0), MODEL).count() == 0
     assert encode_texts(docs.limit(0), RANKS).count() == 0
+
+
+def test_workers_keep_no_codec_after_their_task(spark):
+    def held(batches):
+        for batch in batches:
+            kept = sum(type(x).__name__ == "ByteCodec" for x in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"kept": pa.array([kept] * batch.num_rows, pa.int64())})
+
+    docs = spark.range(0, 64, 1, 8).selectExpr("id AS doc_id", "concat('one text and another ', id) AS text")
+    assert encode_texts(docs, RANKS).where("n_tokens > 0").count() == 64
+    assert {r.kept for r in spark.range(0, 64, 1, 16).mapInArrow(held, "kept long").collect()} == {0}
