@@ -80,6 +80,15 @@ def test_a_patched_book_gets_its_slug_back(spark):
     assert got == {1: ("applied", 2, "munoz-ana-faro"), 2: ("applied", 3, "munoz-ana-mundo"), 3: ("applied", 4, "munoz-ana-faro")}
 
 
+def test_updates_are_not_gathered_at_the_driver(spark):
+    user = (1, BASE, "Ana", "ana@example.org", b"x", True, 1)  # made up for the test
+    _, tables = accounts.update_users(cat_with(spark, [], users=[user], user_updates=[]))
+    judged = claim_in_order(spark.createDataFrame([(1, 1, ["n"], 1)], "seq long, id long, claims array<string>, version int"),
+                            spark.createDataFrame([(1, ["n"], 1)], "id long, claims array<string>, version int"))
+    for table in (tables["users"], judged):
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_update_users(spark):
     # Made-up accounts and addresses for the test.
     users = [(k, BASE, f"User {k}", email, b"hash", True, 1) for k, email in ((1, "Ana@example.org"), (2, "bea@example.org"))]
