@@ -39,25 +39,22 @@ def _session_starts(events: DataFrame, key: str, order: list[str], cap_us: int)
     ev = events.withColumn("_us", F.unix_micros(F.col(order[0]))).withColumn(
         "_bucket", F.floor(F.col("_us") / F.lit(BUCKET_US)))
     w = Window.partitionBy(key, "_bucket").orderBy("_us", *order[1:])
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ev = ev.withColumn("_prev_in", F.lag("_us").over(w))
-    stats = ev.groupBy(key, "_bucket").agg(
-        F.max("_us").alias("_last_us"),
-    )
-    # One row per key and hour: the previous non-empty hour's last event.
+    # Only an hour's first event needs the hours before it; the others are settled in one sorted pass.
+    ev = ev.withColumn("_session_in", F.max(F.when(F.col("_us") - F.col("_prev_in") >= cap_us, F.col("_us"))).over(run))
+    hours = ev.groupBy(key, "_bucket").agg(
+        F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us"), F.max("_session_in").alias("_last_start"))
+    # One row per key and hour: the previous non-empty hour's last event, and the session that the hour begins in.
     wb = Window.partitionBy(key).orderBy("_bucket")
-    stats = stats.withColumn("_carry_prev", F.lag("_last_us").over(wb))
-    ev = ev.join(stats.select(key, "_bucket", "_carry_prev"), [key, "_bucket"])
-    ev = ev.withColumn("_prev", F.coalesce("_prev_in", "_carry_prev"))
-    ev = ev.withColumn("_start", F.col("_prev").isNull() | ((F.col("_us") - F.col("_prev")) >= cap_us))
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = ev.withColumn("_session_in", F.max(F.when(F.col("_start"), F.col("_us"))).over(run))
-    starts = ev.groupBy(key, "_bucket").agg(F.max(F.when(F.col("_start"), F.col("_us"))).alias("_last_start"))
-    starts = starts.withColumn(
-        "_carry_start",
-        F.last("_last_start", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)))
-    ev = ev.join(starts.select(key, "_bucket", "_carry_start"), [key, "_bucket"])
-    return ev.withColumn("_session", F.coalesce("_session_in", "_carry_start")).drop(
-        "_prev_in", "_carry_prev", "_session_in", "_carry_start", "_start", "_bucket")
+    hours = hours.withColumn("_carry_prev", F.lag("_last_us").over(wb))
+    starts = F.col("_carry_prev").isNull() | (F.col("_first_us") - F.col("_carry_prev") >= cap_us)
+    hours = hours.withColumn("_opening", F.when(starts, F.col("_first_us")))
+    before = F.last(F.coalesce("_last_start", "_opening"), ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.withColumn("_opening", F.coalesce("_opening", before))
+    ev = ev.join(hours.select(key, "_bucket", "_carry_prev", "_opening"), [key, "_bucket"])
+    return (ev.withColumn("_prev", F.coalesce("_prev_in", "_carry_prev")).withColumn("_session", F.coalesce("_session_in", "_opening"))
+            .drop("_prev_in", "_carry_prev", "_session_in", "_opening", "_bucket"))
 
 
 def _bucket_replay(period_us: int, cap_us: int, with_state: bool):

@@ -170,3 +170,14 @@ def test_rows_between_are_those_of_the_whole_order(spark):
     for first, last in ((1, 20), (1490, 1620), (2990, 3010), (4000, 4020)):
         got = paging.rows_between(df, order, first, last).collect()
         assert sorted((r.position, r.id) for r in got) == [(k, v[0]) for k, v in enumerate(plain, 1) if first <= k <= last]
+
+
+def test_requests_meet_the_earlier_hours_in_one_join(spark):
+    hour = 3_600_000_000
+    times = [hour - 2_500_000, hour - 100_000, hour, hour + 100_000, 2 * hour - 1, 2 * hour + 1_999_998, 4 * hour]  # two seconds without requests part sessions
+    events = spark.createDataFrame([("c", k, t) for k, t in enumerate(times)], "client string, request_id long, us long").selectExpr("client", "request_id", "timestamp_micros(us) AS ts")
+    found = traffic._session_starts(events, "client", ["ts", "request_id"], 2_000_000)
+    rows = found.orderBy("request_id").collect()
+    assert [r._session for r in rows] == [times[k] for k in (0, 1, 1, 1, 4, 4, 6)]
+    assert [r._prev for r in rows] == [None, *times[:-1]]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
